@@ -63,3 +63,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in root:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used before iterative work (model fitting) and to cut long lineages: the
+    result is a plain scan, recovered from the shared folder if an executor
+    is lost, never recomputed from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
