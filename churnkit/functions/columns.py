@@ -101,3 +101,16 @@ def row_fingerprint(cols: list[str], seed: Column | int | str = 0) -> Column:
         v = F.col(c).cast("string")
         parts.append(F.when(v.isNull(), F.lit("\u0000N")).otherwise(F.concat(F.lit("\u0000V"), v)))
     return F.md5(F.concat(*parts))
+
+
+def all_present(columns) -> Column:
+    """True when none of ``columns`` is NULL.
+
+    Written as a conjunction of ``isNotNull`` rather than ``dropna``: the
+    optimizer infers simple per-column constraints from it, where a
+    ``dropna`` over many derived columns makes constraint inference explode.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond

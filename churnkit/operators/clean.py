@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions.columns import binary_label as label_expr
-from churnkit.functions.columns import filled, is_labelled, is_unlabelled
+from churnkit.functions.columns import all_present, filled, is_labelled, is_unlabelled
 from churnkit.spec import TELECOM, ChurnSpec, SpecError, assert_no_banned_features
 
 
@@ -176,7 +176,7 @@ def feature_frame(df: DataFrame, spec: ChurnSpec = TELECOM, features=None) -> Da
     """
     feats = _declared(spec, features)
     rows = df.where(is_labelled(spec)).select(*filled(df, spec.feature_fills))
-    complete = rows.dropna(how="any", subset=list(feats))
+    complete = rows.where(all_present(feats))
     return complete.select(
         F.col(spec.key), *_feature_projection(complete, spec, feats), label_expr(spec).alias("label")
     )
@@ -203,7 +203,7 @@ def inference_frame(df: DataFrame, spec: ChurnSpec = TELECOM, features=None,
     feats = _declared(spec, features)
     rows = df.where(is_unlabelled(spec)) if population == "unlabelled" else df
     rows = rows.select(*filled(rows, spec.feature_fills))
-    complete = rows.dropna(how="any", subset=list(feats))
+    complete = rows.where(all_present(feats))
     return complete.select(F.col(spec.key), *_feature_projection(complete, spec, feats))
 
 

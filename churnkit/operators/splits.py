@@ -75,9 +75,15 @@ def stratum_positions(df: DataFrame, label: str = "label", seed: int = 42,
     partitioning. Identical rows are numbered consecutively.
     """
     cols = list(df.columns)
-    keyed = df.select(*cols, row_fingerprint(cols, seed).alias("__h"))
-    distinct = keyed.groupBy(*cols, "__h").agg(F.count("*").alias("__c"))
-    distinct = distinct.withColumn("__s", F.col(label) if stratify else F.lit(0))
+    # The row travels as one struct column: the optimizer then tracks one
+    # attribute through the ranking instead of combining constraints of
+    # every column.
+    packed = df.select(
+        F.struct(*cols).alias("__row"),
+        (F.col(label) if stratify else F.lit(0)).alias("__s"),
+        row_fingerprint(cols, seed).alias("__h"),
+    )
+    distinct = packed.groupBy("__row", "__s", "__h").agg(F.count("*").alias("__c"))
     bucket = F.conv(F.substring("__h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
     distinct = distinct.withColumn("__b", bucket)
 
@@ -88,9 +94,10 @@ def stratum_positions(df: DataFrame, label: str = "label", seed: int = 42,
     offsets = per_bucket.select("__s", "__b", F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"))
     inside = Window.partitionBy("__s", "__b").orderBy("__h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = distinct.join(offsets, ["__s", "__b"]).select(
-        *cols, "__s", "__c", (F.col("__off") + F.sum("__c").over(inside) - F.col("__c")).alias("__start")
+        "__row", "__s", "__c", (F.col("__off") + F.sum("__c").over(inside) - F.col("__c")).alias("__start")
     )
-    return expand_positions(ranked, "__start", "__c"), class_rows
+    expanded = expand_positions(ranked, "__start", "__c")
+    return expanded.select(*[F.col("__row")[c].alias(c) for c in cols], "__s", "__pos"), class_rows
 
 
 def _lookup(values: dict, key: F.Column) -> F.Column:

@@ -62,14 +62,15 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design vectors of the feature frame's rows."""
-    return features.design_vectors(materialize(clean.feature_frame(subscribers(spark, data_dir))))
+    return features.design_vectors(clean.feature_frame(subscribers(spark, data_dir)))
 
 
 def split_feature_frame(spark: SparkSession, data_dir: str, seed: int = SEED,
                         test_size: float = TEST_SIZE) -> tuple[DataFrame, DataFrame]:
     """(train, test) rows of the feature frame under the stratified split.
 
-    The frame is checkpointed first and the split rows once more, so model
+    The feature frame is checkpointed before the split (a plain stored scan
+    keeps the split's plan small) and the split rows once more, so model
     fitting iterates over stored rows rather than re-running the split.
     """
     frame = materialize(clean.feature_frame(subscribers(spark, data_dir)))

@@ -6,6 +6,8 @@ lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from churnkit.operators import audit, clean, metrics, profile
 from churnkit.sources.tables import subscribers
 from churnkit.spec import TELECOM
 
+log = logging.getLogger(__name__)
+
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling view: labelled rows, filled, without churn category and reason."""
@@ -53,8 +57,15 @@ def coerce_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, 28 declared features and label of complete labelled rows."""
-    return clean.feature_frame(subscribers(spark, data_dir))
+    """Key, 28 declared features and label of complete labelled rows.
+
+    Logs how many labelled rows are left out for a NULL feature.
+    """
+    raw = subscribers(spark, data_dir)
+    left = clean.feature_rows_left_out(raw).collect()[0]
+    log.info("feature frame leaves out %d of %d labelled rows for NULL features",
+             left["rows_left_out"], left["rows"])
+    return clean.feature_frame(raw)
 
 
 def inference_frame(spark: SparkSession, data_dir: str) -> DataFrame:
