@@ -16,8 +16,6 @@ bounded chunks spread over tasks.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,22 +52,11 @@ def expand_positions(df: DataFrame, start_col: str, count_col: str, chunk: int =
     return both.select(*cols, (F.col("__base") + F.col("__i")).alias("__pos"))
 
 
-def _quotas(class_rows: dict, test_size: float, positive_first) -> dict:
-    """Test rows per stratum: ceil(test_size * n) shared by largest remainder."""
-    n = sum(class_rows.values())
-    total = math.ceil(test_size * n)
-    base = {k: math.floor(test_size * v) for k, v in class_rows.items()}
-    left = total - sum(base.values())
-    order = sorted(class_rows, key=lambda k: (-(test_size * class_rows[k] - base[k]), positive_first(k)))
-    for k in order[: max(left, 0)]:
-        base[k] += 1
-    return {k: min(v, class_rows[k]) for k, v in base.items()}
-
-
 def stratum_positions(df: DataFrame, label: str = "label", seed: int = 42,
-                      stratify: bool = True) -> tuple[DataFrame, dict]:
+                      stratify: bool = True) -> tuple[DataFrame, DataFrame]:
     """Every row with ``__s`` (its stratum) and ``__pos``, its 0-based position
-    within the stratum in seeded digest order; plus the rows per stratum.
+    within the stratum in seeded digest order; plus (``__s``, ``n``) rows per
+    stratum, computed from the same aggregate so Spark reuses its exchange.
 
     Positions depend only on the seed and the row contents, never on the
     partitioning. Identical rows are numbered consecutively.
@@ -88,7 +75,7 @@ def stratum_positions(df: DataFrame, label: str = "label", seed: int = 42,
     distinct = distinct.withColumn("__b", bucket)
 
     per_bucket = distinct.groupBy("__s", "__b").agg(F.sum("__c").alias("__bc"))
-    class_rows = {r["__s"]: r["n"] for r in per_bucket.groupBy("__s").agg(F.sum("__bc").alias("n")).collect()}
+    class_rows = per_bucket.groupBy("__s").agg(F.sum("__bc").alias("n"))
 
     before = Window.partitionBy("__s").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("__s", "__b", F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"))
@@ -100,8 +87,21 @@ def stratum_positions(df: DataFrame, label: str = "label", seed: int = 42,
     return expanded.select(*[F.col("__row")[c].alias(c) for c in cols], "__s", "__pos"), class_rows
 
 
-def _lookup(values: dict, key: F.Column) -> F.Column:
-    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v))])[key]
+def quotas(class_rows: DataFrame, test_size: float, positive=1) -> DataFrame:
+    """(``__s``, ``__q``): test rows per stratum, ceil(test_size * n) in all,
+    shared by largest remainder of ``test_size * rows``, ties to ``positive``.
+
+    Runs over one row per stratum (a handful of rows).
+    """
+    every = Window.partitionBy()
+    exact = F.lit(float(test_size)) * F.col("n").cast("double")
+    base = F.floor(exact)
+    with_base = class_rows.select("__s", "n", base.alias("__base"), (exact - base).alias("__rem"))
+    total = F.ceil(F.lit(float(test_size)) * F.sum("n").over(every).cast("double"))
+    left = total - F.sum("__base").over(every)
+    order = Window.orderBy(F.col("__rem").desc(), (F.col("__s") == F.lit(positive)).desc(), F.col("__s"))
+    extra = F.when(F.row_number().over(order) <= left, F.lit(1)).otherwise(F.lit(0))
+    return with_base.select("__s", F.least(F.col("__base") + extra, F.col("n")).alias("__q"))
 
 
 def assign_split(df: DataFrame, label: str = "label", seed: int = 42, test_size: float = 0.2,
@@ -110,15 +110,16 @@ def assign_split(df: DataFrame, label: str = "label", seed: int = 42, test_size:
 
     With ``stratify`` the quota is shared between label values by largest
     remainder of ``test_size * rows_of_class``, ties to ``positive``.
-    Membership depends only on ``seed`` and the row contents.
+    Membership depends only on ``seed`` and the row contents. The whole split
+    is one lazy plan; the quota table has one row per stratum and is
+    broadcast.
     """
     cols = list(df.columns)
     rows, class_rows = stratum_positions(df, label, seed, stratify)
-    if not class_rows:
-        return df.withColumn("split", F.lit("test")).limit(0)
-    quotas = _quotas(class_rows, test_size, lambda k: 0 if k == positive else 1)
-    is_test = F.col("__pos") < _lookup(quotas, F.col("__s"))
-    return rows.select(*cols, F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    q = F.broadcast(quotas(class_rows, test_size, positive))
+    joined = rows.join(q, "__s")
+    is_test = F.col("__pos") < F.col("__q")
+    return joined.select(*cols, F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def assign_folds(df: DataFrame, k: int = 5, label: str = "label", seed: int = 42) -> DataFrame:
