@@ -65,7 +65,7 @@ def metric_columns(tp="tp", fp="fp", fn="fn", tn="tn") -> list[Column]:
 def decision_metrics(df: DataFrame, threshold: float = 0.5, group_cols=GROUP,
                      score: str = "score") -> DataFrame:
     """Counts and metrics per group of the decision ``score >= threshold``."""
-    counts = confusion_counts(df, F.col(score) >= F.lit(threshold), group_cols)
+    counts = confusion_from_counts(score_counts(df, group_cols, score), threshold, group_cols)
     return counts.select(*group_cols, "tp", "fp", "fn", "tn", *metric_columns())
 
 
@@ -112,10 +112,40 @@ def all_baselines(df: DataFrame, spec: ChurnSpec = TELECOM, months: int = 6) ->
     return rule_scores(df, baseline_rules(spec, months), spec)
 
 
+def score_counts(df: DataFrame, group_cols=GROUP, score: str = "score", label: str = "label") -> DataFrame:
+    """Churners (``pos``) and stayers (``neg``) per group and distinct score.
+
+    The compact form every score metric is computed from: one shuffle of the
+    scored rows, combined map-side, after which a model's rows are reduced
+    to one row per distinct score.
+    """
+    return df.groupBy(*group_cols, F.col(score).alias("score")).agg(
+        F.sum(F.col(label)).cast("long").alias("pos"),
+        (F.count("*") - F.sum(F.col(label))).cast("long").alias("neg"),
+    )
+
+
+def brier_from_counts(counts: DataFrame, group_cols=GROUP) -> DataFrame:
+    """Mean of (score - label)^2 per group from per-score counts."""
+    s = F.col("score")
+    sq = F.col("pos") * (F.lit(1.0) - s) * (F.lit(1.0) - s) + F.col("neg") * s * s
+    return counts.groupBy(*group_cols).agg((F.sum(sq) / F.sum(F.col("pos") + F.col("neg"))).alias("brier"))
+
+
 def brier_score(df: DataFrame, group_cols=GROUP, score: str = "score", label: str = "label") -> DataFrame:
     """Mean squared difference between probability and label, per group."""
-    err = F.col(score) - F.col(label).cast("double")
-    return df.groupBy(*group_cols).agg(F.avg(err * err).alias("brier"))
+    return brier_from_counts(score_counts(df, group_cols, score, label), group_cols)
+
+
+def confusion_from_counts(counts: DataFrame, threshold: float, group_cols=GROUP) -> DataFrame:
+    """tp, fp, fn, tn per group for the decision ``score >= threshold``."""
+    flag = F.col("score") >= F.lit(threshold)
+    return counts.groupBy(*group_cols).agg(
+        F.sum(F.when(flag, F.col("pos")).otherwise(0)).cast("long").alias("tp"),
+        F.sum(F.when(flag, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(flag, 0).otherwise(F.col("pos"))).cast("long").alias("fn"),
+        F.sum(F.when(flag, 0).otherwise(F.col("neg"))).cast("long").alias("tn"),
+    )
 
 
 def score_distribution(df: DataFrame, group_cols=GROUP, score: str = "score", label: str = "label",
@@ -126,13 +156,15 @@ def score_distribution(df: DataFrame, group_cols=GROUP, score: str = "score", la
     assumed to lie mostly in [0, 1]; values outside fall in the end buckets,
     which keeps the result exact but less parallel.
     """
+    return distribution_from_counts(score_counts(df, group_cols, score, label), group_cols, buckets)
+
+
+def distribution_from_counts(counts: DataFrame, group_cols=GROUP, buckets: int = DEFAULT_SCORE_BUCKETS) -> DataFrame:
+    """Per-score counts with churners and stayers scoring at or above each score."""
     g = list(group_cols)
-    dist = df.groupBy(*g, score).agg(
-        F.sum(F.col(label)).cast("long").alias("pos"),
-        (F.count("*") - F.sum(F.col(label))).cast("long").alias("neg"),
-    )
+    dist = counts
     bucket = F.least(
-        F.greatest(F.floor(F.col(score) * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1)
+        F.greatest(F.floor(F.col("score") * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1)
     ).cast("int")
     dist = dist.withColumn("__b", bucket)
     per_bucket = dist.groupBy(*g, "__b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
@@ -145,13 +177,13 @@ def score_distribution(df: DataFrame, group_cols=GROUP, score: str = "score", la
     )
     inside = (
         Window.partitionBy(*g, "__b")
-        .orderBy(F.col(score).desc())
+        .orderBy(F.col("score").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     joined = dist.join(offsets, [*g, "__b"])
     return joined.select(
         *g,
-        score,
+        "score",
         "pos",
         "neg",
         (F.col("pos_above") + F.sum("pos").over(inside)).alias("pos_ge"),
@@ -167,8 +199,13 @@ def rank_metrics(df: DataFrame, group_cols=GROUP, score: str = "score", label: s
     positives. Both are sums over distinct scores, so they are unchanged by
     any strictly increasing transform of the scores.
     """
+    return rank_from_counts(score_counts(df, group_cols, score, label), group_cols, buckets)
+
+
+def rank_from_counts(counts: DataFrame, group_cols=GROUP, buckets: int = DEFAULT_SCORE_BUCKETS) -> DataFrame:
+    """ROC-AUC and average precision per group from per-score counts."""
     g = list(group_cols)
-    d = score_distribution(df, g, score, label, buckets)
+    d = distribution_from_counts(counts, g, buckets)
     pos = F.col("pos").cast("double")
     neg_below = (F.col("N") - F.col("neg_ge")).cast("double")
     totals = d.groupBy(*g).agg(

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from churnkit.functions.columns import month_to_month_flag, safe_ratio
 from churnkit.operators.metrics import (
     GROUP,
-    brier_score,
-    confusion_counts,
+    brier_from_counts,
+    confusion_from_counts,
     metric_columns,
-    rank_metrics,
+    rank_from_counts,
+    score_counts,
 )
 from churnkit.operators.thresholds import (
-    grid_counts,
-    optimal_counts,
+    grid_from_counts,
+    optimal_from_grid,
+    sensitivity_from_grid,
     threshold_stability,
-    cost_sensitivity,
     with_costs,
 )
 from churnkit.spec import TELECOM, ChurnSpec
@@ -43,7 +44,7 @@ def _counts_from_grid(frame: DataFrame) -> list:
 
 def expected_cost(df: DataFrame, runs: DataFrame, threshold: float = 0.5, group_cols=GROUP) -> DataFrame:
     """Contacted rows, missed churners and total cost per group at one threshold."""
-    counts = confusion_counts(df, F.col("score") >= F.lit(threshold), group_cols)
+    counts = confusion_from_counts(score_counts(df, group_cols), threshold, group_cols)
     withc = counts.join(runs.select("run_id", "intervention_cost", "missed_churner_cost"), "run_id")
     contacted = F.col("tp") + F.col("fp")
     return withc.select(
@@ -58,7 +59,8 @@ def expected_cost(df: DataFrame, runs: DataFrame, threshold: float = 0.5, group_
 
 def score_at_threshold(df: DataFrame, runs: DataFrame, threshold: float = 0.5, group_cols=GROUP) -> DataFrame:
     """The ten-field scorecard per group at one threshold."""
-    counts = confusion_counts(df, F.col("score") >= F.lit(threshold), group_cols)
+    per_score = score_counts(df, group_cols)
+    counts = confusion_from_counts(per_score, threshold, group_cols)
     costs = runs.select("run_id", "intervention_cost", "missed_churner_cost")
     card = counts.join(costs, "run_id").select(
         *group_cols,
@@ -68,8 +70,8 @@ def score_at_threshold(df: DataFrame, runs: DataFrame, threshold: float = 0.5, g
         .cast("double")
         .alias("expected_cost"),
     )
-    ranks = rank_metrics(df, group_cols)
-    brier = brier_score(df, group_cols)
+    ranks = rank_from_counts(per_score, group_cols)
+    brier = brier_from_counts(per_score, group_cols)
     out = card.join(ranks, list(group_cols)).join(brier, list(group_cols))
     return out.select(
         *group_cols, "threshold", "accuracy", "precision", "recall", "f1",
@@ -80,11 +82,13 @@ def score_at_threshold(df: DataFrame, runs: DataFrame, threshold: float = 0.5, g
 def holdout_leaderboard(df: DataFrame, runs: DataFrame, group_cols=GROUP) -> DataFrame:
     """Every model at threshold 0.5 and at its cost-optimal grid threshold.
 
-    Both variants come from the same grid counts (0.5 is grid point 50), so
-    the scores are read once for decisions and once for rank metrics.
+    Both variants come from the same grid counts (0.5 is grid point 50), and
+    grid counts, rank metrics and Brier all derive from one per-score
+    aggregate, so the held-out rows are shuffled once.
     """
     g = list(group_cols)
-    counts = with_costs(grid_counts(df, g), runs).withColumn(
+    per_score = score_counts(df, g)
+    counts = with_costs(grid_from_counts(per_score, g), runs).withColumn(
         "expected_cost",
         (F.col("flagged") * F.col("intervention_cost")
          + (F.col("positives") - F.col("caught")) * F.col("missed_churner_cost")).cast("double"),
@@ -97,8 +101,8 @@ def holdout_leaderboard(df: DataFrame, runs: DataFrame, group_cols=GROUP) -> Dat
     both = at_half.select(*cols).unionByName(best.select(*cols))
     scored = both.select(*g, "variant", "threshold", "expected_cost", *_counts_from_grid(both))
     scored = scored.select(*g, "variant", "threshold", "expected_cost", *metric_columns())
-    ranks = rank_metrics(df, g)
-    brier = brier_score(df, g)
+    ranks = rank_from_counts(per_score, g)
+    brier = brier_from_counts(per_score, g)
     out = scored.join(ranks, g).join(brier, g)
     return out.select(
         *g, "variant", "threshold", "accuracy", "precision", "recall", "f1",
@@ -108,7 +112,7 @@ def holdout_leaderboard(df: DataFrame, runs: DataFrame, group_cols=GROUP) -> Dat
 
 def confusion_matrix(df: DataFrame, threshold: float = 0.5, group_cols=GROUP) -> DataFrame:
     """Four (actual, predicted) cells per group, empty cells as 0."""
-    counts = confusion_counts(df, F.col("score") >= F.lit(threshold), group_cols)
+    counts = confusion_from_counts(score_counts(df, group_cols), threshold, group_cols)
     cells = [
         F.struct(F.lit(1).alias("actual"), F.lit(1).alias("predicted"), F.col("tp").alias("count")),
         F.struct(F.lit(0).alias("actual"), F.lit(1).alias("predicted"), F.col("fp").alias("count")),
@@ -120,7 +124,7 @@ def confusion_matrix(df: DataFrame, threshold: float = 0.5, group_cols=GROUP) ->
 
 def classification_report(df: DataFrame, threshold: float = 0.5, group_cols=GROUP) -> DataFrame:
     """Per-class precision, recall, F1 and support, with accuracy and averages."""
-    c = confusion_counts(df, F.col("score") >= F.lit(threshold), group_cols)
+    c = confusion_from_counts(score_counts(df, group_cols), threshold, group_cols)
     tp, fp, fn, tn = F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")
     n = tp + fp + fn + tn
     p1, r1 = safe_ratio(tp, tp + fp), safe_ratio(tp, tp + fn)
@@ -153,7 +157,7 @@ def select_winner(df: DataFrame, runs: DataFrame, exclude=(CALIBRATED,)) -> Data
     Ties go to the smallest model name.
     """
     rows = df.where(~F.col("model_name").isin(*exclude)) if exclude else df
-    best = optimal_counts(rows, runs)
+    best = optimal_from_grid(grid_from_counts(score_counts(rows)), runs)
     win = best.groupBy("run_id").agg(
         F.min(F.struct("expected_cost", "model_name", "threshold")).alias("w")
     )
@@ -193,7 +197,9 @@ def strategy_comparison(df: DataFrame, subscribers: DataFrame, runs: DataFrame,
                         model: str = CALIBRATED, spec: ChurnSpec = TELECOM) -> DataFrame:
     """Nobody, everybody, the contract rule and the model at its optimum, per run."""
     rows = df.where(F.col("model_name") == F.lit(model))
-    opt = optimal_counts(rows, runs).select("run_id", "rows", "positives", "flagged", "caught")
+    opt = optimal_from_grid(grid_from_counts(score_counts(rows)), runs).select(
+        "run_id", "rows", "positives", "flagged", "caught"
+    )
     rule = rule_counts(with_contract_rule(rows, subscribers, spec), ["run_id"])
     base = opt.alias("m").join(rule.alias("r"), "run_id").join(
         runs.select("run_id", "intervention_cost", "missed_churner_cost"), "run_id"
@@ -245,7 +251,9 @@ def acceptance_checks(df: DataFrame, subscribers: DataFrame, runs: DataFrame,
     3. Calibration moves ROC-AUC by less than 0.005 and does not raise Brier.
     """
     g = list(GROUP)
-    opt = optimal_counts(df, runs)
+    per_score = score_counts(df, g)
+    grid = grid_from_counts(per_score, g)
+    opt = optimal_from_grid(grid, runs, g)
     rule = rule_counts(with_contract_rule(df, subscribers, spec), g)
     cmp = opt.alias("o").join(rule.alias("r"), g).select(
         *g,
@@ -258,15 +266,14 @@ def acceptance_checks(df: DataFrame, subscribers: DataFrame, runs: DataFrame,
     dominated = cmp.where(F.col("model_name") != F.lit(calibrated)).groupBy("run_id").agg(
         F.bool_or((F.col("m_recall") > F.col("r_recall")) & (F.col("m_share") < F.col("r_share"))).alias("dom")
     )
-    half = grid_counts(df.where(F.col("model_name") == F.lit(forest)), g).where(F.col("k") == 50)
+    half = grid.where((F.col("model_name") == F.lit(forest)) & (F.col("k") == 50))
     forest_chk = half.join(cmp.where(F.col("model_name") == F.lit(forest)), g).select(
         "run_id",
         ((safe_ratio(F.col("caught"), F.col("positives")) < F.lit(0.70))
          & (F.abs(F.col("opt_threshold") - F.lit(0.5)) > F.lit(0.05))).alias("forest_needs_threshold"),
     )
-    quality = rank_metrics(df.where(F.col("model_name").isin(boosted, calibrated)), g).join(
-        brier_score(df.where(F.col("model_name").isin(boosted, calibrated)), g), g
-    )
+    pair = per_score.where(F.col("model_name").isin(boosted, calibrated))
+    quality = rank_from_counts(pair, g).join(brier_from_counts(pair, g), g)
     cal = quality.groupBy("run_id").agg(
         F.max(F.when(F.col("model_name") == boosted, F.col("roc_auc"))).alias("auc_b"),
         F.max(F.when(F.col("model_name") == calibrated, F.col("roc_auc"))).alias("auc_c"),
@@ -277,7 +284,7 @@ def acceptance_checks(df: DataFrame, subscribers: DataFrame, runs: DataFrame,
         ((F.abs(F.col("auc_c") - F.col("auc_b")) < F.lit(0.005)) & (F.col("brier_c") <= F.col("brier_b")))
         .alias("calibration_harmless"),
     )
-    all_runs = df.select("run_id").distinct()
+    all_runs = per_score.select("run_id").distinct()
     out = all_runs.join(dominated, "run_id", "left").join(forest_chk, "run_id", "left").join(cal, "run_id", "left")
     return out.select(
         "run_id",
@@ -290,16 +297,25 @@ def acceptance_checks(df: DataFrame, subscribers: DataFrame, runs: DataFrame,
 def training_summary(df: DataFrame, runs: DataFrame, calibrated: str = CALIBRATED) -> DataFrame:
     """One row per run: size, base rate, winner, calibrated quality and stability."""
     g = list(GROUP)
-    cal_rows = df.where(F.col("model_name") == F.lit(calibrated))
-    size = cal_rows.groupBy("run_id").agg(F.count("*").alias("test_rows"), F.avg("label").alias("base_rate"))
-    win = select_winner(df, runs).select(
-        "run_id", F.col("model_name").alias("winner"), F.col("threshold").alias("winner_threshold")
+    per_score = score_counts(df, g)
+    grid = grid_from_counts(per_score, g)
+    cal_scores = per_score.where(F.col("model_name") == F.lit(calibrated))
+    cal_grid = grid.where(F.col("model_name") == F.lit(calibrated))
+    size = cal_scores.groupBy("run_id").agg(
+        F.sum(F.col("pos") + F.col("neg")).cast("long").alias("test_rows"),
+        (F.sum("pos") / F.sum(F.col("pos") + F.col("neg"))).alias("base_rate"),
+    )
+    opts = optimal_from_grid(grid.where(F.col("model_name") != F.lit(calibrated)), runs, g)
+    win = opts.groupBy("run_id").agg(F.min(F.struct("expected_cost", "model_name", "threshold")).alias("w")).select(
+        "run_id", F.col("w.model_name").alias("winner"), F.col("w.threshold").alias("winner_threshold")
+    )
+    opt = optimal_from_grid(cal_grid, runs, g).select(
+        "run_id", F.col("expected_cost").alias("calibrated_expected_cost")
     )
-    opt = optimal_counts(cal_rows, runs).select("run_id", F.col("expected_cost").alias("calibrated_expected_cost"))
-    quality = rank_metrics(cal_rows, g).join(brier_score(cal_rows, g), g).select(
+    quality = rank_from_counts(cal_scores, g).join(brier_from_counts(cal_scores, g), g).select(
         "run_id", F.col("roc_auc").alias("calibrated_roc_auc"), F.col("brier").alias("calibrated_brier")
     )
-    stab = threshold_stability(cost_sensitivity(cal_rows, runs)).select(
+    stab = threshold_stability(sensitivity_from_grid(cal_grid, runs, g)).select(
         "run_id", F.col("stable").alias("threshold_stable")
     )
     out = size.join(win, "run_id", "left").join(opt, "run_id", "left").join(quality, "run_id", "left").join(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import grid_bin, grid_value, safe_ratio
-from churnkit.operators.metrics import GROUP
+from churnkit.operators.metrics import GROUP, score_counts
 
 GRID_STEPS = 100
 
@@ -27,9 +27,14 @@ def grid_counts(df: DataFrame, group_cols=GROUP, score: str = "score", label: st
     ``positives``, ``flagged``, ``caught``. All ``steps - 1`` grid points are
     present even when nothing changes between them.
     """
+    return grid_from_counts(score_counts(df, group_cols, score, label), group_cols, steps)
+
+
+def grid_from_counts(counts: DataFrame, group_cols=GROUP, steps: int = GRID_STEPS) -> DataFrame:
+    """``grid_counts`` from per-score counts (see ``metrics.score_counts``)."""
     g = list(group_cols)
-    hist = df.groupBy(*g, grid_bin(F.col(score), steps).alias("bin")).agg(
-        F.count("*").alias("n"), F.sum(F.col(label)).cast("long").alias("pos")
+    hist = counts.groupBy(*g, grid_bin(F.col("score"), steps).alias("bin")).agg(
+        F.sum(F.col("pos") + F.col("neg")).cast("long").alias("n"), F.sum("pos").cast("long").alias("pos")
     )
     per_group = hist.groupBy(*g).agg(
         F.collect_list(F.struct("bin", "n", "pos")).alias("hist"),
@@ -66,7 +71,12 @@ def cost_column(contact_cost="intervention_cost", miss_cost="missed_churner_cost
 
 def threshold_curve(df: DataFrame, runs: DataFrame, group_cols=GROUP, steps: int = GRID_STEPS) -> DataFrame:
     """Expected cost, flagged share and recall at every grid threshold."""
-    counts = with_costs(grid_counts(df, group_cols, steps=steps), runs)
+    return curve_from_grid(grid_counts(df, group_cols, steps=steps), runs, group_cols)
+
+
+def curve_from_grid(grid: DataFrame, runs: DataFrame, group_cols=GROUP) -> DataFrame:
+    """The threshold curve from grid counts."""
+    counts = with_costs(grid, runs)
     return counts.select(
         *group_cols,
         "threshold",
@@ -91,9 +101,12 @@ def optimal_threshold(df: DataFrame, runs: DataFrame, group_cols=GROUP, steps: i
 
 def optimal_counts(df: DataFrame, runs: DataFrame, group_cols=GROUP, steps: int = GRID_STEPS) -> DataFrame:
     """Grid counts at each group's cost-optimal threshold, with its cost."""
-    counts = with_costs(grid_counts(df, group_cols, steps=steps), runs).withColumn(
-        "expected_cost", cost_column().cast("double")
-    )
+    return optimal_from_grid(grid_counts(df, group_cols, steps=steps), runs, group_cols)
+
+
+def optimal_from_grid(grid: DataFrame, runs: DataFrame, group_cols=GROUP) -> DataFrame:
+    """``optimal_counts`` from grid counts."""
+    counts = with_costs(grid, runs).withColumn("expected_cost", cost_column().cast("double"))
     best = counts.groupBy(*group_cols).agg(
         F.min(F.struct("expected_cost", "threshold", "rows", "positives", "flagged", "caught",
                        "intervention_cost", "missed_churner_cost")).alias("b")
@@ -107,7 +120,12 @@ def cost_sensitivity(df: DataFrame, runs: DataFrame, group_cols=GROUP, steps: in
     For ratio r the miss cost is r times the contact cost. Ratios come from
     each run's ``cost_ratios`` list.
     """
-    counts = grid_counts(df, group_cols, steps=steps)
+    return sensitivity_from_grid(grid_counts(df, group_cols, steps=steps), runs, group_cols)
+
+
+def sensitivity_from_grid(grid: DataFrame, runs: DataFrame, group_cols=GROUP) -> DataFrame:
+    """``cost_sensitivity`` from grid counts."""
+    counts = grid
     ratios = runs.select(
         "run_id", "intervention_cost", F.explode(F.array_distinct("cost_ratios")).alias("cost_ratio")
     )
