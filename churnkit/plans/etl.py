@@ -29,7 +29,7 @@ class LoadGateError(RuntimeError):
     """The raw export failed the load gate; nothing was written."""
 
 
-def staging_check(df: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
+def staging_check_of(df: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
     """One row: rows, distinct keys, NULL keys and whether the key is unique."""
     per_key = df.groupBy(spec.key).agg(F.count("*").alias("n"))
     return per_key.agg(
@@ -43,7 +43,7 @@ def staging_check(df: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
 
 def gate(df: DataFrame, min_rows: int = 0, spec: ChurnSpec = TELECOM) -> dict:
     """Fail when the key is NULL or repeated, or rows are fewer than ``min_rows``."""
-    row = staging_check(df, spec).collect()[0].asDict()
+    row = staging_check_of(df, spec).collect()[0].asDict()
     problems = []
     if not row["customer_id_is_unique"]:
         problems.append(
@@ -97,6 +97,24 @@ def etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, min
     return production
 
 
+def staging_check(spark: SparkSession, data_dir: str, spec: ChurnSpec = TELECOM) -> DataFrame:
+    """The load check of the raw export: rows, distinct keys, NULL keys, key uniqueness."""
+    return staging_check_of(subscribers(spark, data_dir), spec)
+
+
+def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+             spec: ChurnSpec = TELECOM) -> DataFrame:
+    """Read a headed CSV export with the declared schema.
+
+    The raw export is first written as headed CSV (the form it arrives in
+    from the source system), then scanned back with the declared schema in
+    fail-fast mode: a file whose header or values do not fit fails the read.
+    """
+    out_dir = out_dir or new_run_dir(spark, "scan_csv")
+    write_csv(subscribers(spark, data_dir), os.path.join(out_dir, "raw"))
+    return read_csv(spark, os.path.join(out_dir, "raw"), spec.schema)
+
+
 def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                spec: ChurnSpec = TELECOM) -> DataFrame:
     """Write production and its views as headed CSV; return production read back."""
