@@ -8,13 +8,16 @@ to the shared folder because MLlib makes many passes over it.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import binary_label, is_labelled
 from churnkit.operators import clean, features, models, splits
 from churnkit.session import materialize
-from churnkit.sources.tables import subscribers
+from churnkit.sources.tables import subscribers, table_path
 from churnkit.spec import TELECOM
 
 TEST_SIZE = 0.2
@@ -65,8 +68,47 @@ def design_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.design_vectors(clean.feature_frame(subscribers(spark, data_dir)))
 
 
+# Splits and fitted models are reused within one Spark application: several
+# reports (leaderboard, calibration, bundle, importance) train the same model
+# on the same split. The key includes the application id and the stored
+# table's size and modification time, so new data or a new session refits.
+_SPLITS: dict = {}
+_FITTED: dict = {}
+
+
+def _data_key(spark: SparkSession, data_dir: str, seed: int, test_size: float) -> tuple:
+    path = table_path(data_dir, "subscribers")
+    try:
+        st = os.stat(path)
+        stamp = (st.st_size, st.st_mtime_ns)
+    except OSError:
+        stamp = None
+    return (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path, stamp,
+            int(seed), float(test_size))
+
+
 def split_feature_frame(spark: SparkSession, data_dir: str, seed: int = SEED,
                         test_size: float = TEST_SIZE) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows of the feature frame under the stratified split (reused
+    within the application for the same data, seed and test size)."""
+    key = _data_key(spark, data_dir, seed, test_size)
+    if key not in _SPLITS:
+        _SPLITS[key] = _split_feature_frame(spark, data_dir, seed, test_size)
+    return _SPLITS[key]
+
+
+def fitted_model(spark: SparkSession, data_dir: str, name: str, seed: int = SEED,
+                 test_size: float = TEST_SIZE) -> PipelineModel:
+    """The named model fitted on the split's training rows (fitted once per key)."""
+    key = _data_key(spark, data_dir, seed, test_size) + (name,)
+    if key not in _FITTED:
+        train, _ = split_feature_frame(spark, data_dir, seed, test_size)
+        _FITTED[key] = models.fit_model(train, name)
+    return _FITTED[key]
+
+
+def _split_feature_frame(spark: SparkSession, data_dir: str, seed: int = SEED,
+                         test_size: float = TEST_SIZE) -> tuple[DataFrame, DataFrame]:
     """(train, test) rows of the feature frame under the stratified split.
 
     The feature frame is checkpointed before the split (a plain stored scan
@@ -94,9 +136,8 @@ def training_partitions(spark: SparkSession, rows: int) -> int:
 
 def model_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit one model on the training split and score the test rows."""
-    train, test = split_feature_frame(spark, data_dir)
-    model = models.fit_model(train, name)
-    return models.predict(model, test)
+    _, test = split_feature_frame(spark, data_dir)
+    return models.predict(fitted_model(spark, data_dir, name), test)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:

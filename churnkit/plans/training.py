@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import calibration, models, reports, thresholds
 from churnkit.operators.models import MODEL_NAMES, churn_probability
-from churnkit.plans.modelling import split_feature_frame
+from churnkit.plans.modelling import fitted_model, split_feature_frame
 from churnkit.session import materialize, new_run_dir
 from churnkit.sources.files import read_json, write_csv, write_json
 from churnkit.sources.tables import training_runs
@@ -25,6 +25,20 @@ from churnkit.spec import TELECOM
 
 CALIBRATED_SUFFIX = "_calibrated"
 
+# Calibrated ensembles, reused within the application like fitted models.
+_ENSEMBLES: dict = {}
+
+
+def calibrated_ensemble(spark: SparkSession, data_dir: str, model: str, run: dict, folds: int = 5):
+    """The five-fold isotonic calibration of ``model`` on the run's training split."""
+    from churnkit.plans.modelling import _data_key
+
+    key = _data_key(spark, data_dir, run["split_seed"], run["test_size"]) + (model, folds)
+    if key not in _ENSEMBLES:
+        train, _ = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
+        _ENSEMBLES[key] = calibration.calibrate(train, model, folds, seed=run["split_seed"])
+    return _ENSEMBLES[key]
+
 
 def run_settings(spark: SparkSession, data_dir: str, run_id: int | None = None) -> dict:
     """One training run's settings; the earliest run when none is named."""
@@ -57,10 +71,11 @@ def fit_zoo(spark: SparkSession, data_dir: str, run: dict, names=MODEL_NAMES):
     Returns (train rows, test rows, fitted models by name, test scores of
     all models stored in the shared folder).
     """
-    train, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
+    seed, size = run["split_seed"], run["test_size"]
+    train, test = split_feature_frame(spark, data_dir, seed=seed, test_size=size)
     fitted, parts = {}, []
     for name in names:
-        fitted[name] = models.fit_model(train, name)
+        fitted[name] = fitted_model(spark, data_dir, name, seed, size)
         parts.append(_scores(models.predict(fitted[name], test), run["run_id"], name))
     scores = parts[0]
     for p in parts[1:]:
@@ -83,8 +98,8 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, model: str = "gradi
     uncalibrated outputs) and churn_probability (mean of calibrated ones).
     """
     run = run_settings(spark, data_dir, run_id)
-    train, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
-    ensemble = calibration.calibrate(train, model, folds, seed=run["split_seed"])
+    _, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
+    ensemble = calibrated_ensemble(spark, data_dir, model, run, folds)
     scored = ensemble.predict(test, raw="raw_probability")
     return scored.select(TELECOM.key, "label", "raw_probability", "churn_probability")
 
@@ -98,7 +113,7 @@ def feature_importance(spark: SparkSession, data_dir: str, model: str = "random_
     """
     run = run_settings(spark, data_dir, run_id)
     train, _ = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
-    fitted = models.fit_model(train, model)
+    fitted = fitted_model(spark, data_dir, model, run["split_seed"], run["test_size"])
     forest = fitted.stages[-1]
     meta = fitted.transform(train.limit(1)).schema["features"].metadata["ml_attr"]["attrs"]
     names = {}
@@ -176,8 +191,8 @@ def model_bundle(spark: SparkSession, data_dir: str, model: str = "gradient_boos
     """
     run = run_settings(spark, data_dir, run_id)
     out_dir = out_dir or new_run_dir(spark, "model_bundle")
-    train, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
-    fitted = models.fit_model(train, model)
+    _, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
+    fitted = fitted_model(spark, data_dir, model, run["split_seed"], run["test_size"])
     scored = fitted.transform(test)
     before = materialize(scored.select(*test.columns, churn_probability(scored).alias("__before")))
     scores = _scores(before.withColumnRenamed("__before", "churn_probability"), run["run_id"], model)
@@ -215,7 +230,7 @@ def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None
     train, test, fitted, scores = fit_zoo(spark, data_dir, run, names)
 
     winner = reports.select_winner(scores, runs).collect()[0]["model_name"]
-    ensemble = calibration.calibrate(train, winner, 5, seed=run["split_seed"])
+    ensemble = calibrated_ensemble(spark, data_dir, winner, run, 5)
     calibrated_name = winner + CALIBRATED_SUFFIX
     cal_scores = materialize(_scores(ensemble.predict(test), run["run_id"], calibrated_name))
     all_scores = scores.unionByName(cal_scores)
