@@ -40,16 +40,26 @@ def build_session(app_name: str = "churnkit", master: str | None = None,
     return builder.getOrCreate()
 
 
+class MissingCheckpointDir(RuntimeError):
+    """A cluster session names no shared checkpoint folder."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from the session; set a fresh local folder only when the session
-    names none.
+    Read from the session. Only a local-mode session (a laptop or a test)
+    that names none gets a fresh folder of its own; on a cluster a
+    machine-local folder would not survive a lost executor, so the setting
+    is required.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise MissingCheckpointDir(
+                f"set {_CHECKPOINT_KEY} to a folder on shared storage (HDFS, S3, ...)"
+            )
         root = tempfile.mkdtemp(prefix="churnkit-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
