@@ -64,8 +64,12 @@ def metric_columns(tp="tp", fp="fp", fn="fn", tn="tn") -> list[Column]:
 
 def decision_metrics(df: DataFrame, threshold: float = 0.5, group_cols=GROUP,
                      score: str = "score") -> DataFrame:
-    """Counts and metrics per group of the decision ``score >= threshold``."""
-    counts = confusion_from_counts(score_counts(df, group_cols, score), threshold, group_cols)
+    """Counts and metrics per group of the decision ``score >= threshold``.
+
+    A single threshold needs only conditional counts per group, which combine
+    map-side into one row per group and task.
+    """
+    counts = confusion_counts(df, F.col(score) >= F.lit(threshold), group_cols)
     return counts.select(*group_cols, "tp", "fp", "fn", "tn", *metric_columns())
 
 
