@@ -133,7 +133,7 @@ def feature_importance(spark: SparkSession, data_dir: str, model: str = "random_
 def save_bundle(path: str, model: PipelineModel, threshold: float, model_name: str,
                 frame: DataFrame, spark: SparkSession) -> None:
     """Store the fitted pipeline with a manifest: threshold, name, spec and dtypes."""
-    model.write().overwrite().save(os.path.join(path, "pipeline"))
+    model.write().save(os.path.join(path, "pipeline"))
     manifest = spark.createDataFrame(
         [(
             model_name,
@@ -146,7 +146,7 @@ def save_bundle(path: str, model: PipelineModel, threshold: float, model_name: s
         "model_name string, threshold double, numeric_features array<string>, "
         "categorical_features array<string>, dtypes map<string,string>, spark_version string",
     )
-    write_json(manifest, os.path.join(path, "manifest"), mode="overwrite")
+    write_json(manifest, os.path.join(path, "manifest"))
 
 
 def load_bundle(spark: SparkSession, path: str):

@@ -7,6 +7,9 @@ surrounding spaces are kept and multi-line text is kept inside quotes. Readers a
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,10 +64,28 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the stored table at ``path`` with ``df`` and return the stored copy.
+    """Store ``df`` as the newest version of the table at ``path``; return the stored copy.
 
-    Re-running replaces the table; it never appends. Reading the stored copy
-    back also cuts the lineage for whatever is computed from it.
+    Each run writes a new ``v<time>-<id>`` folder under ``path`` and readers
+    take the newest one (``latest_table``), so a re-run replaces what readers
+    see and never appends, while nothing already written is deleted. Reading
+    the stored copy back also cuts the lineage for whatever is computed from
+    it.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{version}"
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest stored version of the table at ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(
+        st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("v")
+    )
+    if not versions:
+        raise FileNotFoundError(f"no stored version under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")

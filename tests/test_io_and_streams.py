@@ -45,9 +45,12 @@ def test_gate_row_floor(spark, sf001):
 
 def test_load_replaces_and_publishes_views(spark, sf001):
     out = _scratch()
+    from churnkit.sources.files import latest_table
+
     first = etl.etl_load(spark, sf001, out_dir=out).count()
     second = etl.etl_load(spark, sf001, out_dir=out).count()
     assert first == second == spark.read.parquet(f"{sf001}/subscribers.parquet").count()
+    assert latest_table(spark, os.path.join(out, "production")).count() == first
     for view in ("vw_churn_data", "vw_join_data", "vw_churn_reasons", "null_counts", "stg_churn", "prod_churn"):
         assert spark.table(view).count() >= 0
 
