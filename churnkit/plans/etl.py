@@ -97,6 +97,26 @@ def etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, min
     return production
 
 
+def fill_defaults(spark: SparkSession, data_dir: str, spec: ChurnSpec = TELECOM) -> DataFrame:
+    """The production rows: every raw row with its structural NULLs filled."""
+    return clean.production_rows(subscribers(spark, data_dir), spec)
+
+
+def materialize_production(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           spec: ChurnSpec = TELECOM) -> DataFrame:
+    """Store the production rows as a new table version and return the stored copy."""
+    out_dir = out_dir or new_run_dir(spark, "materialize_table")
+    return materialize_table(clean.production_rows(subscribers(spark, data_dir), spec),
+                             os.path.join(out_dir, "production"))
+
+
+def named_views(spark: SparkSession, data_dir: str, spec: ChurnSpec = TELECOM) -> DataFrame:
+    """Publish the reporting views over the raw export and read the modelling view back by name."""
+    raw = subscribers(spark, data_dir)
+    publish_views(spark, raw, clean.production_rows(raw, spec), spec)
+    return spark.table("vw_churn_data")
+
+
 def staging_check(spark: SparkSession, data_dir: str, spec: ChurnSpec = TELECOM) -> DataFrame:
     """The load check of the raw export: rows, distinct keys, NULL keys, key uniqueness."""
     return staging_check_of(subscribers(spark, data_dir), spec)
