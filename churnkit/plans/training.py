@@ -10,6 +10,7 @@ scores alike.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,17 +66,21 @@ def _scores(model_scores: DataFrame, run_id: int, name: str) -> DataFrame:
     )
 
 
-def fit_zoo(spark: SparkSession, data_dir: str, run: dict, names=MODEL_NAMES):
+def fit_zoo(spark: SparkSession, data_dir: str, run: dict, names=MODEL_NAMES, parallelism: int | None = None):
     """Fit every named model on the run's training split.
 
-    Returns (train rows, test rows, fitted models by name, test scores of
-    all models stored in the shared folder).
+    The models are independent, so up to ``parallelism`` (default all) are
+    fitted concurrently, each as its own Spark jobs. Returns (train rows,
+    test rows, fitted models by name, test scores of all models stored in
+    the shared folder).
     """
     seed, size = run["split_seed"], run["test_size"]
     train, test = split_feature_frame(spark, data_dir, seed=seed, test_size=size)
-    fitted, parts = {}, []
+    with ThreadPoolExecutor(max_workers=parallelism or len(names)) as pool:
+        fits = list(pool.map(lambda name: fitted_model(spark, data_dir, name, seed, size), names))
+    fitted = dict(zip(names, fits))
+    parts = []
     for name in names:
-        fitted[name] = fitted_model(spark, data_dir, name, seed, size)
         parts.append(_scores(models.predict(fitted[name], test), run["run_id"], name))
     scores = parts[0]
     for p in parts[1:]:
