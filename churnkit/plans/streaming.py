@@ -16,16 +16,17 @@ from churnkit.streaming.score_stream import (
 
 
 def score_stream(spark: SparkSession, data_dir: str, bundle_id: int | None = None,
-                 out_dir: str | None = None) -> DataFrame:
+                 out_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Stream ``scoring_requests`` through the scorer until no input is left.
 
     Writes predictions and a quarantine under ``out_dir`` (a new run folder
     in the shared checkpoint folder by default) and returns the committed
     predictions. Re-running with the same ``out_dir`` resumes from the
-    checkpoints and only scores files that arrived since.
+    checkpoints and only scores files that arrived since. A backlog is taken
+    in micro-batches of at most ``files_per_batch`` files.
     """
     layout = StreamLayout(out_dir or new_run_dir(spark, "score_stream"))
     scorer = published_scorer(spark, data_dir, bundle_id)
-    source = request_stream(spark, data_dir, pattern="scoring_requests.parquet")
+    source = request_stream(spark, data_dir, pattern="scoring_requests.parquet", files_per_batch=files_per_batch)
     run_to_end(start_scoring(source, scorer, layout))
     return stored_predictions(spark, layout)
