@@ -62,7 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="churnkit-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
