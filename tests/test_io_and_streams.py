@@ -138,3 +138,23 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf001):
     streamed = stored_predictions(spark, layout)
     batch = scoring.batch_scoring(spark, sf001, out_dir=_scratch())
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_large_scorer_join_path_matches_inline(spark, odd_dir):
+    from churnkit.functions.scorer import load_scorer
+    from churnkit.operators.scoring import score_customers
+    from churnkit.sources.tables import scorer_bundles, scorer_terms, subscribers
+
+    bundles, terms = scorer_bundles(spark, odd_dir), scorer_terms(spark, odd_dir)
+    inline = load_scorer(bundles, terms)
+    joined = load_scorer(bundles, terms, max_inline_terms=0)
+    assert inline.inline and not joined.inline
+    subs = subscribers(spark, odd_dir)
+    a = score_customers(subs, inline).select("Customer_ID", "churn_probability").collect()
+    b = score_customers(subs, joined).select("Customer_ID", "churn_probability").collect()
+    key = lambda r: (r[0] or "", r[1] if r[1] is not None else -1.0)
+    a, b = sorted(a, key=key), sorted(b, key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[0] == y[0]
+        assert (x[1] is None and y[1] is None) or abs(x[1] - y[1]) < 1e-12
