@@ -164,7 +164,8 @@ def score_distribution(df: DataFrame, group_cols=GROUP, score: str = "score", la
 
 
 def distribution_from_counts(counts: DataFrame, group_cols=GROUP, buckets: int = DEFAULT_SCORE_BUCKETS) -> DataFrame:
-    """Per-score counts with churners and stayers scoring at or above each score."""
+    """Per-score counts with churners and stayers scoring at or above each
+    score, and the group's totals ``P`` and ``N``."""
     g = list(group_cols)
     dist = counts
     bucket = F.least(
@@ -173,11 +174,14 @@ def distribution_from_counts(counts: DataFrame, group_cols=GROUP, buckets: int =
     dist = dist.withColumn("__b", bucket)
     per_bucket = dist.groupBy(*g, "__b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
     above = Window.partitionBy(*g).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
     offsets = per_bucket.select(
         *g,
         "__b",
         F.coalesce(F.sum("bp").over(above), F.lit(0)).alias("pos_above"),
         F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("neg_above"),
+        F.sum("bp").over(whole).alias("P"),
+        F.sum("bn").over(whole).alias("N"),
     )
     inside = (
         Window.partitionBy(*g, "__b")
@@ -192,6 +196,8 @@ def distribution_from_counts(counts: DataFrame, group_cols=GROUP, buckets: int =
         "neg",
         (F.col("pos_above") + F.sum("pos").over(inside)).alias("pos_ge"),
         (F.col("neg_above") + F.sum("neg").over(inside)).alias("neg_ge"),
+        "P",
+        "N",
     )
 
 
@@ -212,11 +218,7 @@ def rank_from_counts(counts: DataFrame, group_cols=GROUP, buckets: int = DEFAULT
     d = distribution_from_counts(counts, g, buckets)
     pos = F.col("pos").cast("double")
     neg_below = (F.col("N") - F.col("neg_ge")).cast("double")
-    totals = d.groupBy(*g).agg(
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-    )
-    sums = d.join(totals, g).groupBy(*g).agg(
+    sums = d.groupBy(*g).agg(
         F.first("P").alias("P"),
         F.first("N").alias("N"),
         F.sum(pos * (neg_below + F.col("neg").cast("double") / F.lit(2.0))).alias("auc_sum"),
