@@ -95,7 +95,7 @@ def test_export_json_round_trip(spark, odd_dir):
 def test_batch_quarantine_has_reasons(spark, sf001):
     out = _scratch()
     preds = scoring.batch_scoring(spark, sf001, out_dir=out)
-    rejected = spark.read.parquet(os.path.join(out, "quarantine"))
+    rejected = scoring.quarantine(spark, out)
     total = spark.read.parquet(f"{sf001}/scoring_requests.parquet").count()
     assert preds.count() + rejected.count() == total
     assert rejected.where(F.size("reasons") == 0).count() == 0
