@@ -3,14 +3,16 @@
 The request files are read as a stream with the declared schema, oldest file
 first. Each row is decided on its own (defaults, validation, the published
 scorer), so the stream needs no state, window or watermark and late rows are
-scored like any other. Two queries share the source: valid rows go to a
-predictions file sink and rejected rows, with their reasons, to a quarantine
-file sink. File sinks commit each micro-batch in their own log, and each
-query keeps its progress in its own checkpoint, so stopping and restarting
-neither drops nor repeats output rows.
+scored like any other. One query reads the source once and writes every row
+to a file sink partitioned by outcome: valid rows with their predictions
+under ``outcome=predictions``, rejected rows with their reasons under
+``outcome=quarantine``. The file sink commits each micro-batch in its own
+log and the query keeps its progress in a checkpoint, so stopping and
+restarting neither drops nor repeats output rows; readers go through the
+sink's log, so files of an unfinished batch are never read.
 
 The scorer is loaded once when the job starts and compiled into the
-expressions of both queries.
+query's expressions.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit.functions.scorer import LinearScorer
-from churnkit.operators.scoring import PREDICTION_COLUMNS, score_rows, with_reasons
+from churnkit.operators.scoring import PREDICTION_COLUMNS, batch_results
 from churnkit.sources.tables import SCORING_REQUEST_SCHEMA
 
 
@@ -34,12 +36,8 @@ class StreamLayout:
     root: str
 
     @property
-    def predictions(self) -> str:
-        return os.path.join(self.root, "predictions")
-
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
+    def results(self) -> str:
+        return os.path.join(self.root, "results")
 
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
@@ -60,27 +58,19 @@ def request_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parqu
 
 def start_scoring(requests: DataFrame, scorer: LinearScorer, layout: StreamLayout,
                   available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the predictions and quarantine queries over one request stream."""
-    checked = with_reasons(requests)
-    valid = score_rows(checked.where(F.size("reasons") == 0), scorer).select(
-        "request_id", "customer_ref", *PREDICTION_COLUMNS
+    """Start the scoring query over one request stream."""
+    writer = (
+        batch_results(requests, scorer).writeStream.format("parquet")
+        .option("path", layout.results)
+        .option("checkpointLocation", layout.checkpoint("results"))
+        .partitionBy("outcome")
+        .outputMode("append")
     )
-    rejected = checked.where(F.size("reasons") > 0)
-
-    def start(frame: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", layout.checkpoint(name))
-            .outputMode("append")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-    return [start(valid, layout.predictions, "predictions"), start(rejected, layout.quarantine, "quarantine")]
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return [writer.start()]
 
 
 def run_to_end(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
@@ -91,6 +81,15 @@ def run_to_end(queries: list[StreamingQuery], timeout_seconds: float | None = No
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
+def _committed(spark: SparkSession, layout: StreamLayout, outcome: str) -> DataFrame:
+    return spark.read.parquet(layout.results).where(F.col("outcome") == F.lit(outcome)).drop("outcome")
+
+
 def stored_predictions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Predictions committed by the file sink (only committed files are read)."""
-    return spark.read.parquet(layout.predictions)
+    return _committed(spark, layout, "predictions").select("request_id", "customer_ref", *PREDICTION_COLUMNS)
+
+
+def stored_rejects(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Rejected requests with their reasons, as committed by the file sink."""
+    return _committed(spark, layout, "quarantine").drop(*PREDICTION_COLUMNS)
