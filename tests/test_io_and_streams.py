@@ -158,3 +158,14 @@ def test_large_scorer_join_path_matches_inline(spark, odd_dir):
     for x, y in zip(a, b):
         assert x[0] == y[0]
         assert (x[1] is None and y[1] is None) or abs(x[1] - y[1]) < 1e-12
+
+
+def test_request_days_are_utc_whatever_the_session_zone(spark, sf001):
+    utc = sorted(scoring.request_quality_daily(spark, sf001).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = sorted(scoring.request_quality_daily(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
