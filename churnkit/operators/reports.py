@@ -326,3 +326,30 @@ def training_summary(df: DataFrame, runs: DataFrame, calibrated: str = CALIBRATE
         "run_id", "test_rows", "base_rate", "winner", "winner_threshold",
         "calibrated_expected_cost", "calibrated_roc_auc", "calibrated_brier", "threshold_stable",
     )
+
+
+def scorecard_at(df: DataFrame, chosen: DataFrame, runs: DataFrame, variant: str, group_cols=GROUP) -> DataFrame:
+    """Leaderboard rows of each group at its own chosen threshold.
+
+    ``chosen`` holds one threshold per group (a few rows, broadcast); the
+    decision counts, rank metrics and Brier are computed on ``df``.
+    """
+    g = list(group_cols)
+    rows = df.join(F.broadcast(chosen.select(*g, "threshold")), g)
+    counts = confusion_counts(rows, F.col("score") >= F.col("threshold"), g + ["threshold"])
+    costs = runs.select("run_id", "intervention_cost", "missed_churner_cost")
+    card = counts.join(costs, "run_id").select(
+        *g,
+        F.lit(variant).alias("variant"),
+        "threshold",
+        *metric_columns(),
+        ((F.col("tp") + F.col("fp")) * F.col("intervention_cost") + F.col("fn") * F.col("missed_churner_cost"))
+        .cast("double")
+        .alias("expected_cost"),
+    )
+    per_score = score_counts(df, g)
+    out = card.join(rank_from_counts(per_score, g), g).join(brier_from_counts(per_score, g), g)
+    return out.select(
+        *g, "variant", "threshold", "accuracy", "precision", "recall", "f1",
+        "roc_auc", "pr_auc", "brier", "flagged_share", "expected_cost",
+    )

@@ -220,7 +220,7 @@ def model_bundle(spark: SparkSession, data_dir: str, model: str = "gradient_boos
 
 
 def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None,
-                   out_dir: str | None = None, names=MODEL_NAMES) -> DataFrame:
+                   out_dir: str | None = None, names=MODEL_NAMES, tune_on: str = "test") -> DataFrame:
     """The full training job for one run.
 
     Splits labelled subscribers, fits the six classifiers, ranks them at 0.5
@@ -259,3 +259,55 @@ def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None
     summary = reports.training_summary(all_scores, runs, calibrated=calibrated_name)
     write_json(summary, os.path.join(out_dir, "reports", "summary"))
     return board
+
+
+def tuned_on_validation(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                        out_dir: str | None = None, names=MODEL_NAMES, folds: int = 5) -> DataFrame:
+    """Training with thresholds and the winner chosen on a validation split.
+
+    The training rows are split again (same seed and share, stratified) into
+    fitting and validation rows. Models are fitted on the fitting rows; each
+    model's cost-optimal threshold and the winner come from the validation
+    rows; the leaderboard scores the untouched test rows at 0.5 and at the
+    validation thresholds. The winner is then calibrated on the fitting rows
+    and its threshold chosen on validation as well.
+    """
+    from churnkit.operators.splits import assign_split
+
+    run = run_settings(spark, data_dir, run_id)
+    out_dir = out_dir or new_run_dir(spark, "model_training")
+    runs = _run_frame(spark, data_dir, run)
+    train, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
+    parts = max(1, train.rdd.getNumPartitions())
+    halves = materialize(assign_split(train, seed=run["split_seed"], test_size=run["test_size"]).repartition(parts))
+    fit_rows = halves.where(F.col("split") == "train").drop("split")
+    val_rows = halves.where(F.col("split") == "test").drop("split")
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = dict(zip(names, pool.map(lambda n: models.fit_model(fit_rows, n), names)))
+
+    def scores_on(rows, extra=None):
+        frames = [_scores(models.predict(fitted[n], rows), run["run_id"], n) for n in names]
+        if extra is not None:
+            frames.append(extra)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return materialize(out)
+
+    val_scores = scores_on(val_rows)
+    winner = reports.select_winner(val_scores, runs).collect()[0]["model_name"]
+    ensemble = calibration.calibrate(fit_rows, winner, folds, seed=run["split_seed"])
+    cal_name = winner + CALIBRATED_SUFFIX
+    val_all = val_scores.unionByName(_scores(ensemble.predict(val_rows), run["run_id"], cal_name))
+    test_all = scores_on(test, _scores(ensemble.predict(test), run["run_id"], cal_name))
+
+    chosen = thresholds.optimal_threshold(val_all, runs).select("run_id", "model_name", "threshold")
+    half = chosen.select("run_id", "model_name", F.lit(0.5).alias("threshold"))
+    board = materialize(
+        reports.scorecard_at(test_all, half, runs, "threshold_0.5").unionByName(
+            reports.scorecard_at(test_all, chosen, runs, "cost_optimal")
+        )
+    )
+    write_csv(board, os.path.join(out_dir, "reports", "leaderboard"), single_file=True)
+    return board

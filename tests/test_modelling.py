@@ -140,3 +140,16 @@ def test_calibration_members_are_monotone(spark, split_frames):
 def test_bundle_round_trip(spark, sf01):
     out = training.model_bundle(spark, sf01, model="logistic_regression")
     assert out.count() > 0 and out.where("NOT identical").count() == 0
+
+
+def test_validation_tuning_reports_on_test_rows(spark, sf001):
+    # A two-model zoo keeps this orchestration check quick; the registered
+    # job uses all six models.
+    board = training.model_training(
+        spark, sf001, names=("logistic_regression", "decision_tree"), tune_on="validation"
+    ).collect()
+    variants = {(r["model_name"], r["variant"]) for r in board}
+    assert len(board) == 6 and len(variants) == 6
+    for r in board:
+        assert 0.0 <= r["flagged_share"] <= 1.0 and r["expected_cost"] >= 0
+        assert r["threshold"] == 0.5 if r["variant"] == "threshold_0.5" else 0.0 < r["threshold"] < 1.0
