@@ -34,6 +34,9 @@ def build_session(app_name: str = "churnkit", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Constraint inference adds little to these plans and can grow
+        # combinatorially over many filled (coalesced) columns.
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -169,3 +169,29 @@ def test_request_days_are_utc_whatever_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == shifted
+
+
+def test_retention_list_csv_reads_back(spark, odd_dir):
+    from pyspark.sql import types as T
+
+    from churnkit.spec import SUBSCRIBER_SCHEMA
+
+    from churnkit.operators.scoring import retention_list
+
+    out = _scratch()
+    back = scoring.retention_list(spark, odd_dir, out_dir=out)
+    direct = retention_list(spark.read.parquet(f"{odd_dir}/subscribers.parquet"), scoring.published_scorer(spark, odd_dir))
+    schema = T.StructType(
+        SUBSCRIBER_SCHEMA.fields
+        + [T.StructField("Customer_Status_Predicted", T.StringType()), T.StructField("churn_probability", T.DoubleType())]
+    )
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in schema.fields]
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(back.collect(), key=key) == sorted(direct.collect(), key=key)
+
+
+def test_feature_frame_left_out_count(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/subscribers.parquet")
+    left = clean.feature_rows_left_out(raw).collect()[0]
+    kept = clean.feature_frame(raw).count()
+    assert left["rows"] - left["rows_left_out"] == kept
