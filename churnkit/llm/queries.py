@@ -3,13 +3,10 @@ whole table and returns one row per document, piece or match."""
 
 from __future__ import annotations
 
-import os
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import fingerprints, sharding, token_counts, token_files
+from churnkit.llm import fingerprints, neighbours, packing, sharding, token_counts, token_files
 from churnkit.llm.arrow import map_texts, texts_by_id
 from churnkit.llm.piece_codec import piece_codec
 from churnkit.llm.tokenizing import tokenizer_file
@@ -20,6 +17,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the corpus into windows of 4,096 tokens, related documents together."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+
+
 def stored_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as seekable token files and list what they hold."""
     out_dir = f"{new_run_dir(spark, 'token-files')}/tokens"
@@ -34,6 +36,12 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of largest cosine for every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and compare it with an edited copy and with the next document."""
     return fingerprints.fingerprint_documents(_table(spark, data_dir, "documents"))

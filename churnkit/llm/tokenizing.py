@@ -37,6 +37,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        #: Number of ids, added tokens included.
+        self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         with open(path, encoding="utf-8") as fh:
             spec = json.load(fh)
         self._inner = WordMemo(memo_words, self._encode_words)
