@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import texts_by_id
+from churnkit.llm.hashing import stretch_hashes
 
 #: Hashes in a signature; shorter texts keep all of theirs, which is exact.
 SIGNATURE = 128
@@ -28,9 +29,6 @@ ROWS_PER_RANGE, MOST_RANGES = 2_000, 5_000
 RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-
 
 def phrase_ends(text: str) -> list[int]:
     """Where the phrases of ``text`` end; a last, repeated phrase counts too."""
@@ -53,28 +51,10 @@ def signature(text: str) -> np.ndarray:
     if not text:
         return np.zeros(0, "<u4")
     ends = np.array(phrase_ends(text))
-    starts = np.r_[0, ends[:-1]]
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype("u8") + np.uint64(1)
-    # Prefix sums of code * m^place give every phrase's polynomial hash at once.
-    prefix = np.r_[np.uint64(0), np.cumsum(codes * _powers(_MULTIPLIER, len(codes)))]
-    hashes = (prefix[ends] - prefix[starts]) * _powers(_INVERSE, len(codes))[starts]
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes = stretch_hashes(text, np.r_[0, ends[:-1]], ends)
     return np.unique((hashes >> np.uint64(32)).astype("<u4"))[:SIGNATURE]
 
 
-_known_powers: dict[int, np.ndarray] = {}
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    known = _known_powers.get(base)
-    if known is None or len(known) < count:
-        factors = np.full(max(count, 1 << 16), base, "u8")
-        factors[0] = 1
-        known = _known_powers[base] = np.cumprod(factors)
-    return known[:count]
-
-
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common phrases, 0 to 1; two empty texts are alike."""
     if not len(a) or not len(b):

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import fingerprints, neighbours, packing, sharding, token_counts, token_files
+from churnkit.llm import fingerprints, neighbours, packing, sharding, similarity_join, token_counts, token_files
 from churnkit.llm.arrow import map_texts, texts_by_id
 from churnkit.llm.piece_codec import piece_codec
 from churnkit.llm.tokenizing import tokenizer_file
@@ -42,6 +42,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates and the number of links of every document."""
+    return similarity_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and compare it with an edited copy and with the next document."""
     return fingerprints.fingerprint_documents(_table(spark, data_dir, "documents"))
