@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text handed to a per-batch function at once.
@@ -40,3 +42,12 @@ def map_texts(docs: DataFrame, work: Callable[[list[str]], dict[str, list]], sch
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return docs.select(*keep, "text").mapInArrow(run, f"{kinds}, {schema}")
+
+
+def text_score(work: Callable[[list[str]], list[float]]) -> Column:
+    """A column of scores that ``work`` gives for lists of texts; a null text is empty."""
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series(work(texts.tolist()), dtype="float64")
+
+    return scored(F.coalesce("text", F.lit("")))

@@ -6,8 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import fingerprints, neighbours, packing, sharding, similarity_join, token_counts, token_files
+from churnkit.llm import (
+    fingerprints,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    similarity_join,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from churnkit.llm.arrow import map_texts, texts_by_id
+from churnkit.llm.labelled import held_out
 from churnkit.llm.piece_codec import piece_codec
 from churnkit.llm.tokenizing import tokenizer_file
 from churnkit.session import new_run_dir
@@ -17,6 +28,23 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document looks, learnt from trusted and unlabelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return _judged(quality.score(docs, quality.fit(docs, _table(spark, data_dir, "labels"))), quality.KEEP)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is by the pattern grammar."""
+    docs = _table(spark, data_dir, "documents")
+    return _judged(toxicity.score(docs, toxicity.fit(docs, _table(spark, data_dir, "labels"))), toxicity.REJECT)
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into windows of 4,096 tokens, related documents together."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import map_texts, texts_by_id
@@ -28,6 +28,8 @@ from churnkit.session import new_run_dir
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.99
 #: How often a path is split, and how many sets a path may hold unsplit.
 LEVELS, BUCKET = 3, 64
+#: Stands for a null doc_id where rows are looked up.
+NO_ID = -(2 ** 63)
 #: Sets compared with each other at once.
 BLOCK = 512
 
@@ -79,6 +81,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     ones too, are copies of each other. A row without links is a class of its
     own; repeated rows are linked copies. An empty table gives no rows.
     """
+    return _classified(docs, similarity, recall).select("doc_id", "class_id", "n_links")
+
+
+def first_of_each_class(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """One whole row of ``docs`` for each class: that of the smallest doc_id.
+
+    Rows without a doc_id stay only if their class has no other; of repeated
+    rows one stays. All columns are kept as they are.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "mark")).alias("first")
+    chosen = _classified(docs, similarity, recall).groupBy("root").agg(first) \
+        .select(F.coalesce("first.doc_id", F.lit(NO_ID)).alias("id"), "first.mark")
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), _mark().alias("mark"), F.struct("*").alias("row"))
+    once = Window.partitionBy("id", "mark").orderBy("id")
+    return rows.join(chosen, ["id", "mark"]).withColumn("copy", F.row_number().over(once)) \
+        .where("copy = 1").select("row.*")
+
+
+def _mark():
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _classified(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Every row's doc_id, text hash and class, with the class's root set."""
     spark = docs.sparkSession
     run_dir = new_run_dir(spark, "near-duplicates")
     runs = runs_for(recall)
@@ -90,7 +116,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                 "levels": pa.array([[[{"before": b, "path": p} for b, p in level]
                                      for level in chosen_paths(s, similarity, runs)] for s in sets], steps)}
 
-    routed = _saved(map_texts(texts_by_id(docs, F.xxhash64("text").alias("mark")), route,
+    routed = _saved(map_texts(texts_by_id(docs, _mark().alias("mark")), route,
                               "copy binary, levels array<array<struct<before: bigint, path: bigint>>>",
                               keep=("doc_id", "mark")), f"{run_dir}/routed")
     row = F.struct("doc_id", "mark")
@@ -100,7 +126,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     buckets = _saved(_buckets(routed), f"{run_dir}/buckets")
     met = copies.join(buckets, "copy", "left_semi").select("copy", "n", F.col("row.mark").alias("mark"),
                                                            F.col("row.doc_id").alias("id"))
-    texts = texts_by_id(docs, F.xxhash64("text").alias("mark"))
+    texts = texts_by_id(docs, _mark().alias("mark"))
     texts = texts.join(met, (texts.mark == met.mark) & texts.doc_id.eqNullSafe(met.id)).select("copy", "n", "text")
     sets = _saved(map_texts(texts, lambda batch: {"tokens": [shingles(t).tobytes() for t in batch]},
                             "tokens binary", keep=("copy", "n")), f"{run_dir}/sets")
@@ -116,8 +142,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     classes = copies.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
     first = classes.groupBy("root").agg(F.min("row.doc_id").alias("class_id"))
     known = classes.join(first, "root").join(links, "copy", "left") \
-        .select("copy", "class_id", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return routed.select("doc_id", "copy").join(known, "copy").select("doc_id", "class_id", "n_links")
+        .select("copy", "root", "class_id", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return routed.select("doc_id", "mark", "copy").join(known, "copy")
 
 
 def _saved(rows: DataFrame, path: str) -> DataFrame:
