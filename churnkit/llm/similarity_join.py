@@ -26,8 +26,9 @@ from churnkit.llm.hashing import mix, stretch_hashes
 from churnkit.session import new_run_dir
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.99
-#: How often a path is split, and how many sets a path may hold unsplit.
-LEVELS, BUCKET = 3, 64
+#: Shingles on a path before its sets are compared, at least and at most, and
+#: how many sets a path of the least length may hold without being split.
+SHORT, LONG, BUCKET = 2, 3, 64
 #: Stands for a null doc_id where rows are looked up.
 NO_ID = -(2 ** 63)
 #: Sets compared with each other at once.
@@ -35,20 +36,21 @@ BLOCK = 512
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
-    """Distinct hashes of all runs of ``words`` lower-case words, ascending.
+    """Distinct 32-bit hashes of all runs of ``words`` lower-case words, ascending.
 
     A shorter text is one run of all its words; a text without words has none.
     """
     text = " ".join(text.lower().split())
     if not text:
-        return np.zeros(0, "u8")
+        return np.zeros(0, "<u4")
     spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") == 32)
     starts, ends = np.r_[0, spaces + 1], np.r_[spaces, len(text)]
     last = min(words, len(starts)) - 1
-    return np.unique(stretch_hashes(text, starts[:len(starts) - last], ends[last:]))
+    hashes = stretch_hashes(text, starts[:len(starts) - last], ends[last:])
+    return np.unique((hashes >> np.uint64(32)).astype("<u4"))
 
 
-def runs_for(recall: float, levels: int = LEVELS) -> int:
+def runs_for(recall: float, levels: int = LONG) -> int:
     """Runs after which a pair at the threshold has met on an unsplit path."""
     met = 1.0
     for _ in range(levels):
@@ -56,20 +58,21 @@ def runs_for(recall: float, levels: int = LEVELS) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
-def chosen_paths(tokens: np.ndarray, similarity: float, runs: int) -> list[list[tuple[int, int]]]:
-    """(path before, path) for each level: from every path, each shingle leads
-    on with chance 1 / (similarity * size), so similar sets share a way."""
-    levels: list[list[tuple[int, int]]] = []
+def chosen_paths(tokens: np.ndarray, similarity: float, runs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A set's short paths, and its long ones after the place of the short path
+    that each continues. From every path each shingle leads on with chance
+    1 / (similarity * size), so similar sets share a way."""
     chance = min(1.0, 1 / (similarity * max(1, len(tokens))))
     limit = np.uint64(min(2 ** 64 - 1, int(chance * 2 ** 64)))
-    before = mix(np.arange(1, runs + 1, dtype="u8"))
-    for _ in range(LEVELS):
+    before, tokens = mix(np.arange(1, runs + 1, dtype="u8")), mix(tokens.astype("u8"))
+    at = np.zeros(0, "i8")
+    for length in range(1, LONG + 1):
         drawn = tokens[None, :] * (before[:, None] | np.uint64(1))
         at, token = np.nonzero(drawn <= limit)
-        after = mix(drawn[at, token] ^ before[at])
-        levels.append(list(zip(before[at].astype("i8").tolist(), after.astype("i8").tolist())))
-        before = after
-    return levels
+        before = mix(drawn[at, token] ^ before[at])
+        if length == SHORT:
+            short = before
+    return short.astype("i8"), at.astype("i4"), before.astype("i8")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -111,33 +114,31 @@ def _classified(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
 
     def route(texts: list[str]) -> dict[str, list]:
         sets = [shingles(t) for t in texts]
-        steps = pa.list_(pa.list_(pa.struct([("before", pa.int64()), ("path", pa.int64())])))
-        return {"copy": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "levels": pa.array([[[{"before": b, "path": p} for b, p in level]
-                                     for level in chosen_paths(s, similarity, runs)] for s in sets], steps)}
+        short, back, long = zip(*(chosen_paths(t, similarity, runs) for t in sets))
+        return {"copy": [xxhash.xxh3_128_digest(t.tobytes()) for t in sets],
+                "short": pa.array(short, pa.list_(pa.int64())), "back": pa.array(back, pa.list_(pa.int32())),
+                "long": pa.array(long, pa.list_(pa.int64()))}
 
     routed = _saved(map_texts(texts_by_id(docs, _mark().alias("mark")), route,
-                              "copy binary, levels array<array<struct<before: bigint, path: bigint>>>",
+                              "copy binary, short array<bigint>, back array<int>, long array<bigint>",
                               keep=("doc_id", "mark")), f"{run_dir}/routed")
     row = F.struct("doc_id", "mark")
     copies = routed.groupBy("copy").agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("n"))
 
     # Only sets that met another one are compared, one text for each.
-    buckets = _saved(_buckets(routed), f"{run_dir}/buckets")
-    met = copies.join(buckets, "copy", "left_semi").select("copy", "n", F.col("row.mark").alias("mark"),
-                                                           F.col("row.doc_id").alias("id"))
+    paths = _buckets(routed, run_dir).groupBy("copy").agg(F.collect_list(F.struct("path", "size")).alias("paths"))
+    met = copies.join(paths, "copy").select("copy", "n", "paths", F.col("row.mark").alias("mark"),
+                                            F.col("row.doc_id").alias("id"))
     texts = texts_by_id(docs, _mark().alias("mark"))
-    texts = texts.join(met, (texts.mark == met.mark) & texts.doc_id.eqNullSafe(met.id)).select("copy", "n", "text")
+    texts = texts.join(met, (texts.mark == met.mark) & texts.doc_id.eqNullSafe(met.id)) \
+        .select("copy", "n", "paths", "text")
     sets = _saved(map_texts(texts, lambda batch: {"tokens": [shingles(t).tobytes() for t in batch]},
-                            "tokens binary", keep=("copy", "n")), f"{run_dir}/sets")
-
-    edges = _saved(_compared(buckets, sets, similarity).where("copy <> root").select("copy", "root").distinct(),
-                   f"{run_dir}/edges")
+                            "tokens binary", keep=("copy", "n", "paths")), f"{run_dir}/sets")
+    on_paths = sets.select(F.explode("paths").alias("at"), "copy", "n", "tokens").select("at.*", "copy", "n", "tokens")
+    found = _saved(_compared(on_paths, similarity), f"{run_dir}/found")
+    edges = found.where("copy <> root").select("copy", "root").distinct()
     roots = _components(edges, run_dir)
-    # Links are counted once, within whole classes.
-    members = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "root") \
-        .select(F.xxhash64("root").alias("path"), "copy", "size")
-    links = _compared(members, sets, similarity).groupBy("copy").agg(F.sum("links").alias("links"))
+    links = _links(found, roots, sets.drop("paths"), similarity)
 
     classes = copies.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
     first = classes.groupBy("root").agg(F.min("row.doc_id").alias("class_id"))
@@ -152,37 +153,58 @@ def _saved(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _buckets(routed: DataFrame) -> DataFrame:
+def _buckets(routed: DataFrame, run_dir: str) -> DataFrame:
     """path, copy and size of every path to compare; equal member lists once."""
-    found, full = [], None
-    for level in range(LEVELS):
-        steps = routed.select("copy", F.explode(F.col("levels")[level]).alias("step")) \
-            .select("copy", "step.before", "step.path")
-        if full is not None:
-            steps = steps.join(full, "before", "left_semi")
-        steps = steps.select("path", "copy").distinct()
-        sizes = steps.groupBy("path").agg(
-            F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("copy")).alias("a"),
-            F.bit_xor(F.xxhash64("copy", F.lit(1))).alias("b"))
-        full = sizes.where(F.col("size") > BUCKET).select(F.col("path").alias("before"))
-        compared = sizes.where("size > 1") if level == LEVELS - 1 else sizes.where(F.col("size").between(2, BUCKET))
-        once = compared.groupBy("size", "a", "b").agg(F.min("path").alias("path")).select("path", "size")
-        found.append(steps.join(once, "path"))
-    return found[0].unionByName(found[1]).unionByName(found[2])
-
-
-def _compared(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """For every member of a path: a set that it is linked with over links
-    there, and how many documents it is linked to directly.
-
-    ``members`` has path, copy and size. Paths of more than BLOCK sets are
-    compared in pairs of blocks, each a piece of work of its own.
+    steps = _saved(routed.select("copy", F.explode("short").alias("path")).distinct(), f"{run_dir}/short")
+    sizes = _saved(_sizes(steps), f"{run_dir}/short-sizes")
+    full = sizes.where(F.col("size") > BUCKET).select("path")
+    onward = routed.select("copy", "short", F.explode(F.arrays_zip("back", "long")).alias("step")) \
+        .select("copy", F.col("short")[F.col("step.back")].alias("path"), F.col("step.long").alias("long"))
+    onward = _saved(onward.join(full, "path", "left_semi").select("copy", F.col("long").alias("path")).distinct(),
+                    f"{run_dir}/long")
+    found = [(steps, sizes.where(F.col("size") <= BUCKET)), (onward, _sizes(onward))]
+    short, long = (
+        members.join(compared.groupBy("size", "a", "b").agg(F.min("path").alias("path")).select("path", "size"), "path")
+        for members, compared in found)
+    return short.unionByName(long)
+
+
+def _sizes(steps: DataFrame) -> DataFrame:
+    """Paths with several sets, their number and a digest of their members."""
+    return steps.groupBy("path").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("copy")).alias("a"),
+        F.bit_xor(F.xxhash64("copy", F.lit(1))).alias("b")).where("size > 1")
+
+
+def _links(found: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """copy and links: how many documents each linked set is linked to.
+
+    Where a path held a whole component, its counts are complete; the members
+    of other components are compared once more, all together.
+    """
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    counted = found.groupBy("path", "copy").agg(F.sum("links").alias("links")).join(roots, "copy")
+    whole = counted.groupBy("root", "path").agg(F.count(F.lit(1)).alias("size")).join(sizes, ["root", "size"]) \
+        .groupBy("root").agg(F.min("path").alias("path"))
+    apart = roots.join(sizes.join(whole, "root", "left_anti"), "root") \
+        .select(F.xxhash64("root").alias("path"), "size", "copy").join(sets, "copy")
+    return counted.join(whole, ["root", "path"]).select("copy", "links").unionByName(
+        _compared(apart, similarity).groupBy("copy").agg(F.sum("links").alias("links")))
+
+
+def _compared(members: DataFrame, similarity: float) -> DataFrame:
+    """For every linked member of a path: a set that it is linked with over
+    links there, and how many documents it is linked to directly.
+
+    ``members`` has path, its size, copy, n and tokens. Paths of more than BLOCK
+    sets are compared in pairs of blocks, each a piece of work of its own.
     """
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("copy", F.lit(2)), parts).cast("int")
-    dealt = members.select("path", "copy", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    keys = ["path", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    rows = dealt.select(*keys, "own", "copy").join(sets, "copy")
+    dealt = members.select("path", "copy", "n", "tokens", own.alias("own"),
+                           F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    rows = dealt.select("path", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
+                        "copy", "n", "tokens")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -192,29 +214,30 @@ def _compared(members: DataFrame, sets: DataFrame, similarity: float) -> DataFra
             for at, *row in zip(zip(*(batch.column(c).to_pylist() for c in ("path", "low", "high"))),
                                 *(batch.column(c).to_pylist() for c in ("copy", "own", "n", "tokens"))):
                 if at != key:
-                    out += _linked(held, similarity)
+                    out += _linked(key, held, similarity)
                     held, key = [], at
                 if not held or held[-1][0] != row[0]:
                     held.append(row)
             yield _result(out)
-        yield _result(_linked(held, similarity))
+        yield _result(_linked(key, held, similarity))
 
     return rows.repartition("path", "low", "high").sortWithinPartitions("path", "low", "high", "copy") \
-        .mapInArrow(compare, "copy binary, root binary, links bigint")
+        .mapInArrow(compare, "path bigint, copy binary, root binary, links bigint")
 
 
-def _result(rows: list[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
-    copy, root, links = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(copy, pa.binary()), pa.array(root, pa.binary()),
-                                       pa.array(links, pa.int64())], ["copy", "root", "links"])
+def _result(rows: list[tuple[int, bytes, bytes, int]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((), (), (), ())
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                      ["path", "copy", "root", "links"])
 
 
-def _linked(held: list[tuple], similarity: float) -> list[tuple[bytes, bytes, int]]:
+def _linked(key: tuple | None, held: list[tuple], similarity: float) -> list[tuple[int, bytes, bytes, int]]:
     """Compare all sets of a block, or of a pair of blocks those of one with the other's."""
     if len(held) < 2:
         return []
     copies, own, weights, tokens = zip(*held)
-    sets = [np.frombuffer(t, "u8") for t in tokens]
+    sets = [np.frombuffer(t, "<u4") for t in tokens]
     links = similar(sets, similarity)
     own = np.array(own)
     if own.min() != own.max():
@@ -227,7 +250,7 @@ def _linked(held: list[tuple], similarity: float) -> list[tuple[bytes, bytes, in
             break
         roots = nearest
     linked = np.flatnonzero(counts).tolist()
-    return [(copies[k], copies[roots[k]], int(counts[k])) for k in linked]
+    return [(key[0], copies[k], copies[roots[k]], int(counts[k])) for k in linked]
 
 
 def similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
