@@ -98,13 +98,20 @@ def _loads(cohorts: DataFrame) -> dict[int, int]:
 
 
 def _wanted_moves(cohorts: DataFrame, quota: list[int]) -> tuple[DataFrame, dict[tuple[int, int], int]]:
-    """Cohorts that want to join their group's largest one, and how many rows
-    may pass from shard to shard: the room there, and an exchange of equals."""
-    best = cohorts.groupBy("link").agg(F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("to"))
-    moves = cohorts.join(best, "link").where("shard <> to")
-    flow = {(r.shard, r.to): r.n for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
+    """Cohorts that want to join their group's largest one with room around it, and
+    how many rows may pass from shard to shard: the room there, and an exchange
+    of equals. A group too large for that room only gathers its smaller cohorts."""
     held = _loads(cohorts)
     room = [q - held.get(s, 0) for s, q in enumerate(quota)]
+    free = F.array(*[F.lit(r).cast("long") for r in room])[F.col("shard")]
+    order = F.struct((free > 0).alias("free"), "n", F.xxhash64("link", "shard").alias("draw"))
+    best = cohorts.groupBy("link").agg(
+        F.max(F.struct(order.alias("order"), F.col("shard").alias("to"), free.alias("room"))).alias("best"),
+        F.sum("n").alias("total"))
+    fits = F.col("total") - F.col("best.order.n") <= F.col("best.room")
+    moves = cohorts.join(best, "link").where((F.col("shard") != F.col("best.to")) & (
+        fits | (F.col("n") <= F.col("best.order.n")))).select("link", "shard", "n", F.col("best.to").alias("to"))
+    flow = {(r.shard, r.to): r.n for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
     allowed = {}
     for (a, b), n in sorted(flow.items()):
         allowed[a, b] = min(n, flow.get((b, a), 0))

@@ -60,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str | None = N
         return {"n_tokens": [len(ids) // 4 for ids in word_encoder(tokenizer_path).encode(texts)]}
 
     map_texts(misses, count, "n_tokens bigint", keep=("content",)) \
-        .select("content", F.lit(version).alias("tokenizer"), "n_tokens") \
+        .distinct().select("content", F.lit(version).alias("tokenizer"), "n_tokens") \
         .write.mode("append").parquet(cache_dir)
     return digests.join(_stored(spark, cache_dir, version), "content").select("doc_id", "n_bytes", "n_tokens")
 

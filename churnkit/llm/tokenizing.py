@@ -16,7 +16,7 @@ import re
 import numpy as np
 
 #: Words in each of a memo's two generations (about 200 bytes a word).
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

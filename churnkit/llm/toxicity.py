@@ -127,6 +127,8 @@ class Grammar:
                 for word in words:
                     state, mark = GRAMMAR.step(state, self.mark(word))
                     marks.add(mark)
+                if "directed threat" in marks:
+                    marks.discard("threat")
                 found.update(marks.intersection(MARKS))
         return found
 
