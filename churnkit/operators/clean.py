@@ -79,7 +79,7 @@ def coerce_categoricals(df: DataFrame, spec: ChurnSpec = TELECOM, strict: bool =
     if report:
         detail = ", ".join(f"{r['column_name']} ({r['null_rows']})" for r in report)
         raise CoercionError(f"categorical columns with NULLs after filling: {detail}")
-    out = df.select(*filled(df, spec.feature_fills))
+    out = df.where(is_labelled(spec)).select(*filled(df, spec.feature_fills))
     return out.withColumns({c: F.col(c).cast("string") for c in spec.categorical if c in out.columns})
 
 
@@ -122,7 +122,7 @@ def numeric_value_report(df: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
 
 
 def coerce_numerics(df: DataFrame, spec: ChurnSpec = TELECOM, strict: bool = True) -> DataFrame:
-    """Numeric features cast to double; refused when any value blocks modelling.
+    """Labelled rows with numeric features as doubles; refused when any value blocks modelling.
 
     The error names up to five offending values per column.
     """
@@ -146,7 +146,8 @@ def coerce_numerics(df: DataFrame, spec: ChurnSpec = TELECOM, strict: bool = Tru
                 f"unparseable {r['unparseable_rows']}{', e.g. ' + repr(shown) if shown else ''})"
             )
         raise CoercionError("numeric columns that block modelling: " + "; ".join(parts))
-    return df.withColumns({c: F.col(c).cast("double") for c in spec.numeric if c in df.columns})
+    rows = df.where(is_labelled(spec))
+    return rows.withColumns({c: F.col(c).cast("double") for c in spec.numeric if c in df.columns})
 
 
 def _feature_projection(df: DataFrame, spec: ChurnSpec, features) -> list:
@@ -159,6 +160,11 @@ def _feature_projection(df: DataFrame, spec: ChurnSpec, features) -> list:
     return cols
 
 
+def feature_columns(df: DataFrame, spec: ChurnSpec = TELECOM) -> list:
+    """The declared features of ``df`` in the types that models take."""
+    return _feature_projection(df, spec, spec.features)
+
+
 def _declared(spec: ChurnSpec, features) -> tuple[str, ...]:
     features = tuple(spec.features if features is None else features)
     assert_no_banned_features(features, spec)
@@ -206,7 +212,3 @@ def inference_frame(df: DataFrame, spec: ChurnSpec = TELECOM, features=None,
     complete = rows.where(all_present(feats))
     return complete.select(F.col(spec.key), *_feature_projection(complete, spec, feats))
 
-
-def boolean_yes_no_columns(df: DataFrame) -> list[str]:
-    """Columns stored as booleans (they are rendered as Yes/No before use)."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)]

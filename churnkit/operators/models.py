@@ -9,7 +9,7 @@ class table. Settings mirror the published model zoo:
   with weights summing to n, on already-standardised features);
 - a depth-6 tree with balanced weights;
 - the notebook forest: 100 unweighted trees, square-root feature sampling,
-  deep trees (MLlib caps depth at 30; ``FOREST_DEPTH`` is used);
+  trees as deep as MLlib allows (``FOREST_DEPTH``);
 - a balanced forest of 400 trees (MLlib weights rows globally, not per
   bootstrap sample);
 - gradient boosting: 100 trees of depth 3, learning rate 0.1;
@@ -37,7 +37,7 @@ from churnkit.operators.features import design_pipeline, with_class_weight
 from churnkit.spec import TELECOM, ChurnSpec
 
 SEED = 42
-FOREST_DEPTH = 12
+FOREST_DEPTH = 30
 
 MODEL_NAMES = (
     "logistic_regression",

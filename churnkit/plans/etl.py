@@ -34,15 +34,16 @@ def staging_check_of(df: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
     per_key = df.groupBy(spec.key).agg(F.count("*").alias("n"))
     return per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
-        F.count("*").alias("n_customers"),
+        F.count(spec.key).alias("n_customers"),
         F.coalesce(F.sum(F.when(F.col(spec.key).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_keys"),
     ).withColumn(
         "customer_id_is_unique", (F.col("n_rows") == F.col("n_customers")) & (F.col("null_keys") == 0)
     )
 
 
-def gate(df: DataFrame, min_rows: int = 0, spec: ChurnSpec = TELECOM) -> dict:
-    """Fail when the key is NULL or repeated, or rows are fewer than ``min_rows``."""
+def gate(df: DataFrame, min_rows: int = 0, spec: ChurnSpec = TELECOM, stop: bool = True) -> dict:
+    """The load check with its problems: a NULL or repeated key, or fewer rows than
+    ``min_rows``. With ``stop`` a problem fails the load."""
     row = staging_check_of(df, spec).collect()[0].asDict()
     problems = []
     if not row["customer_id_is_unique"]:
@@ -51,9 +52,9 @@ def gate(df: DataFrame, min_rows: int = 0, spec: ChurnSpec = TELECOM) -> dict:
         )
     if min_rows and row["n_rows"] < min_rows:
         problems.append(f"only {row['n_rows']} rows, fewer than {min_rows}")
-    if problems:
+    if problems and stop:
         raise LoadGateError("; ".join(problems))
-    return row
+    return row | {"problems": problems}
 
 
 def publish_views(spark: SparkSession, staging: DataFrame, production: DataFrame,
@@ -75,22 +76,33 @@ def publish_views(spark: SparkSession, staging: DataFrame, production: DataFrame
     return [prefix + n for n in views]
 
 
+def raw_export(spark: SparkSession, data_dir: str, csv_path: str | None = None, spec: ChurnSpec = TELECOM) -> DataFrame:
+    """The raw export with its declared columns and types, from the stored table or a headed CSV file."""
+    if csv_path:
+        return read_csv(spark, csv_path, spec.schema)
+    check_schema(spark, table_path(data_dir, "subscribers"), spec.schema)
+    return subscribers(spark, data_dir)
+
+
 def etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rows: int = 0,
-             gate_load: bool = False, spec: ChurnSpec = TELECOM) -> DataFrame:
+             gate_load: bool = False, spec: ChurnSpec = TELECOM, csv_path: str | None = None) -> DataFrame:
     """Load the raw export, gate it, store staging and production, publish views.
 
     With ``gate_load`` the key must be non-NULL and unique and there must be
     at least ``min_rows`` rows (0 disables the size check). The gate runs
     before anything is written, so a failing load leaves earlier outputs
-    untouched. With ``gate_load=False`` the run proceeds on a dirty export.
+    untouched. With ``gate_load=False`` the run proceeds on a dirty export. The
+    check is always made and stored as JSON under ``load_check``. ``csv_path``
+    names an existing headed CSV export to load in place of the stored table.
     Returns the stored production table.
     """
-    path = table_path(data_dir, "subscribers")
-    check_schema(spark, path, spec.schema)
-    raw = subscribers(spark, data_dir)
-    if gate_load:
-        log.info("load gate passed: %s", gate(raw, min_rows, spec))
+    raw = raw_export(spark, data_dir, csv_path, spec)
+    check = gate(raw, min_rows, spec, stop=gate_load)
+    log.info("load check: %s", check)
     out_dir = out_dir or new_run_dir(spark, "etl_load")
+    checked = spark.createDataFrame([check], "n_rows bigint, n_customers bigint, null_keys bigint, "
+                                             "customer_id_is_unique boolean, problems array<string>")
+    write_json(checked, os.path.join(out_dir, "load_check"), mode="overwrite")
     staging = materialize_table(raw, os.path.join(out_dir, "staging"))
     production = materialize_table(clean.production_rows(staging, spec), os.path.join(out_dir, "production"))
     publish_views(spark, staging, production, spec)
@@ -143,7 +155,7 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     write_csv(production, os.path.join(out_dir, "production"))
     write_csv(clean.labelled_rows(production, spec), os.path.join(out_dir, "vw_churn_data"))
     write_csv(clean.unlabelled_rows(production, spec), os.path.join(out_dir, "vw_join_data"))
-    write_csv(profile.churn_reasons(production, spec), os.path.join(out_dir, "vw_churn_reasons"), single_file=True)
+    write_csv(profile.churn_reasons(production, spec), os.path.join(out_dir, "vw_churn_reasons"))
     return read_csv(spark, os.path.join(out_dir, "production"), spec.schema)
 
 

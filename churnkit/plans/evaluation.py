@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.operators import metrics, reports, thresholds
+from churnkit.operators import campaigns, metrics, reports, thresholds
 from churnkit.sources.tables import holdout_scores, subscribers, training_runs
 
 
@@ -54,14 +54,18 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, max_error: float = 0.002,
     exceeds ``max_error`` is recomputed exactly, so every value is within it.
     """
     rows = _rows(spark, data_dir)
-    approx = metrics.roc_auc_binned(rows, bins=bins)
-    good = approx.where(F.col("max_error") <= F.lit(max_error)).select("run_id", "model_name", "roc_auc")
-    bad = approx.where(F.col("max_error") > F.lit(max_error)).select("run_id", "model_name")
-    exact = metrics.rank_metrics(rows.join(bad, ["run_id", "model_name"], "left_semi")).select(
-        "run_id", "model_name", "roc_auc"
-    )
-    none = approx.where(F.col("max_error").isNull()).select("run_id", "model_name", "roc_auc")
-    return good.unionByName(exact).unionByName(none)
+    # One row per model: few enough to keep, so the scores are read again only
+    # for models that miss the bound.
+    found = metrics.roc_auc_binned(rows, bins=bins).select("run_id", "model_name", "roc_auc", "max_error").collect()
+    schema = "run_id bigint, model_name string, roc_auc double"
+    near = spark.createDataFrame(
+        [(r.run_id, r.model_name, r.roc_auc) for r in found if r.max_error is None or r.max_error <= max_error], schema)
+    far = [(r.run_id, r.model_name) for r in found if r.max_error is not None and r.max_error > max_error]
+    if not far:
+        return near
+    far = F.broadcast(spark.createDataFrame(far, "run_id bigint, model_name string"))
+    exact = metrics.rank_metrics(rows.join(far, ["run_id", "model_name"], "left_semi"))
+    return near.unionByName(exact.select("run_id", "model_name", "roc_auc"))
 
 
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +137,28 @@ def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_summary_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per run (no files written)."""
     return reports.training_summary(_rows(spark, data_dir), training_runs(spark, data_dir))
+
+
+def calibration_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed churn in ten score bands of each model: whether
+    its probabilities can be taken at their word."""
+    return campaigns.calibration_by_score_band(_rows(spark, data_dir))
+
+
+def contacts_to_match_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few customers each model must contact to catch as many churners as the
+    month-to-month rule."""
+    return campaigns.contacts_to_match_rule(_rows(spark, data_dir), subscribers(spark, data_dir))
+
+
+def threshold_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost-optimal threshold of each model per contract type, and what one common
+    threshold costs there."""
+    return campaigns.threshold_by_segment(_rows(spark, data_dir), subscribers(spark, data_dir),
+                                          training_runs(spark, data_dir))
+
+
+def retention_uplift(spark: SparkSession, data_dir: str, model: str = reports.CALIBRATED) -> DataFrame:
+    """Per state, what the model's contact list saves against the month-to-month rule."""
+    return campaigns.retention_uplift(_rows(spark, data_dir), subscribers(spark, data_dir),
+                                      training_runs(spark, data_dir), model)

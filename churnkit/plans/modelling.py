@@ -2,21 +2,20 @@
 
 Every model job takes the feature frame of labelled subscribers, splits it
 with the seeded stratified split (seed 42, 20% test), fits on the training
-rows and scores the test rows. The split training frame is checkpointed
-to the shared folder because MLlib makes many passes over it.
+rows and scores the test rows. The split frame is stored in the shared
+folder because MLlib makes many passes over it.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import binary_label, is_labelled
 from churnkit.operators import clean, features, models, splits
-from churnkit.session import materialize
+from churnkit.session import materialize, new_run_dir
+from churnkit.sources.files import listing
 from churnkit.sources.tables import subscribers, table_path
 from churnkit.spec import TELECOM
 
@@ -70,68 +69,58 @@ def design_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Splits and fitted models are reused within one Spark application: several
 # reports (leaderboard, calibration, bundle, importance) train the same model
-# on the same split. The key includes the application id and the stored
-# table's size and modification time, so new data or a new session refits.
+# on the same split. The key holds the table's file listing, so changed data
+# or a new session refits.
 _SPLITS: dict = {}
 _FITTED: dict = {}
 
 
-def _data_key(spark: SparkSession, data_dir: str, seed: int, test_size: float) -> tuple:
-    path = table_path(data_dir, "subscribers")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_size, st.st_mtime_ns)
-    except OSError:
-        stamp = None
-    return (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path, stamp,
-            int(seed), float(test_size))
+def data_key(spark: SparkSession, data_dir: str, seed: int, test_size: float, max_rows: int | None = None) -> tuple:
+    """What a split of the subscribers depends on."""
+    return (spark.sparkContext.applicationId, listing(spark, table_path(data_dir, "subscribers")), int(seed),
+            float(test_size), max_rows)
+
 
+def split_feature_frame(spark: SparkSession, data_dir: str, seed: int = SEED, test_size: float = TEST_SIZE,
+                        max_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows of the feature frame under the stratified split.
 
-def split_feature_frame(spark: SparkSession, data_dir: str, seed: int = SEED,
-                        test_size: float = TEST_SIZE) -> tuple[DataFrame, DataFrame]:
-    """(train, test) rows of the feature frame under the stratified split (reused
-    within the application for the same data, seed and test size)."""
-    key = _data_key(spark, data_dir, seed, test_size)
+    ``max_rows`` bounds the labelled rows that models are fitted on, chosen by
+    the seed with class shares kept; by default all training rows are used.
+    Test rows are never bounded. The split is stored once as Parquet, so models
+    iterate over stored columns.
+    """
+    key = data_key(spark, data_dir, seed, test_size, max_rows)
     if key not in _SPLITS:
-        _SPLITS[key] = _split_feature_frame(spark, data_dir, seed, test_size)
+        path = f"{new_run_dir(spark, 'split')}/rows"
+        frame = clean.feature_frame(subscribers(spark, data_dir))
+        # A narrow stored copy keeps the split's plan small.
+        frame = materialize(frame)
+        splits.assign_split(frame, seed=seed, test_size=test_size).write.partitionBy("split").parquet(path)
+        rows = spark.read.parquet(path)
+        train = splits.bounded(rows.where(F.col("split") == "train").drop("split"), max_rows, seed=seed)
+        _SPLITS[key] = (train.repartition(training_partitions(train.count())),
+                        rows.where(F.col("split") == "test").drop("split"))
     return _SPLITS[key]
 
 
-def fitted_model(spark: SparkSession, data_dir: str, name: str, seed: int = SEED,
-                 test_size: float = TEST_SIZE) -> PipelineModel:
+def fitted_model(spark: SparkSession, data_dir: str, name: str, seed: int = SEED, test_size: float = TEST_SIZE,
+                 max_rows: int | None = None) -> PipelineModel:
     """The named model fitted on the split's training rows (fitted once per key)."""
-    key = _data_key(spark, data_dir, seed, test_size) + (name,)
+    key = data_key(spark, data_dir, seed, test_size, max_rows) + (name,)
     if key not in _FITTED:
-        train, _ = split_feature_frame(spark, data_dir, seed, test_size)
+        train, _ = split_feature_frame(spark, data_dir, seed, test_size, max_rows)
         _FITTED[key] = models.fit_model(train, name)
     return _FITTED[key]
 
 
-def _split_feature_frame(spark: SparkSession, data_dir: str, seed: int = SEED,
-                         test_size: float = TEST_SIZE) -> tuple[DataFrame, DataFrame]:
-    """(train, test) rows of the feature frame under the stratified split.
-
-    The feature frame is checkpointed before the split (a plain stored scan
-    keeps the split's plan small) and the split rows once more, so model
-    fitting iterates over stored rows rather than re-running the split.
-    """
-    frame = materialize(clean.feature_frame(subscribers(spark, data_dir)))
-    parts = training_partitions(spark, frame.count())
-    assigned = materialize(splits.assign_split(frame, seed=seed, test_size=test_size).repartition(parts))
-    train = assigned.where(F.col("split") == "train").drop("split")
-    test = assigned.where(F.col("split") == "test").drop("split")
-    return train, test
-
-
 ROWS_PER_TRAINING_PARTITION = 20_000
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for a training frame: about 20,000 rows each, at most four
-    per core of the cluster. Tree learners pay per task and per pass, so a
-    small frame is trained in few partitions and a large one on every core."""
-    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+def training_partitions(rows: int) -> int:
+    """Partitions for a training frame, about 20,000 rows each: tree learners pay
+    per task and pass, so small frames are trained in few partitions."""
+    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def model_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.plans.scoring import published_scorer
 from churnkit.session import new_run_dir
+from churnkit.sources.files import is_folder
+from churnkit.sources.tables import table_path
 from churnkit.streaming.score_stream import (
     StreamLayout,
     request_stream,
@@ -27,6 +29,9 @@ def score_stream(spark: SparkSession, data_dir: str, bundle_id: int | None = Non
     """
     layout = StreamLayout(out_dir or new_run_dir(spark, "score_stream"))
     scorer = published_scorer(spark, data_dir, bundle_id)
-    source = request_stream(spark, data_dir, pattern="scoring_requests.parquet", files_per_batch=files_per_batch)
+    # A table stored as part files is its own folder; a single file is picked by name.
+    table = table_path(data_dir, "scoring_requests")
+    where, pattern = (table, "*.parquet") if is_folder(spark, table) else (data_dir, "scoring_requests.parquet")
+    source = request_stream(spark, where, pattern=pattern, files_per_batch=files_per_batch)
     run_to_end(start_scoring(source, scorer, layout))
     return stored_predictions(spark, layout)

@@ -16,15 +16,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.operators import calibration, models, reports, thresholds
+from churnkit.functions.columns import month_to_month_flag
+from churnkit.operators import calibration, clean, metrics, models, reports, scoring, thresholds
 from churnkit.operators.models import MODEL_NAMES, churn_probability
-from churnkit.plans.modelling import fitted_model, split_feature_frame
+from churnkit.plans.modelling import data_key, fitted_model, split_feature_frame
 from churnkit.session import materialize, new_run_dir
 from churnkit.sources.files import read_json, write_csv, write_json
-from churnkit.sources.tables import training_runs
+from churnkit.sources.tables import scoring_requests, subscribers, training_runs
 from churnkit.spec import TELECOM
 
 CALIBRATED_SUFFIX = "_calibrated"
+TRAINED_MANIFEST = ("model_name string, threshold double, members int, numeric_features array<string>, "
+                    "categorical_features array<string>, dtypes map<string,string>, spark_version string")
 
 # Calibrated ensembles, reused within the application like fitted models.
 _ENSEMBLES: dict = {}
@@ -32,9 +35,7 @@ _ENSEMBLES: dict = {}
 
 def calibrated_ensemble(spark: SparkSession, data_dir: str, model: str, run: dict, folds: int = 5):
     """The five-fold isotonic calibration of ``model`` on the run's training split."""
-    from churnkit.plans.modelling import _data_key
-
-    key = _data_key(spark, data_dir, run["split_seed"], run["test_size"]) + (model, folds)
+    key = data_key(spark, data_dir, run["split_seed"], run["test_size"]) + (model, folds)
     if key not in _ENSEMBLES:
         train, _ = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
         _ENSEMBLES[key] = calibration.calibrate(train, model, folds, seed=run["split_seed"])
@@ -95,15 +96,21 @@ def leaderboard(spark: SparkSession, data_dir: str, run_id: int | None = None) -
     return reports.holdout_leaderboard(scores, _run_frame(spark, data_dir, run))
 
 
-def isotonic_calibration(spark: SparkSession, data_dir: str, model: str = "gradient_boosting",
+def isotonic_calibration(spark: SparkSession, data_dir: str, model: str | None = None,
                          run_id: int | None = None, folds: int = 5) -> DataFrame:
-    """Test rows scored by the five-fold isotonic calibration of ``model``.
+    """Test rows scored by the five-fold isotonic calibration of the winning model.
+
+    The winner is the classifier of least expected cost on the run's test rows;
+    ``model`` names another one to calibrate.
 
     Columns: Customer_ID, label, raw_probability (mean of the members'
     uncalibrated outputs) and churn_probability (mean of calibrated ones).
     """
     run = run_settings(spark, data_dir, run_id)
     _, test = split_feature_frame(spark, data_dir, seed=run["split_seed"], test_size=run["test_size"])
+    if model is None:
+        _, _, _, scores = fit_zoo(spark, data_dir, run)
+        model = reports.select_winner(scores, _run_frame(spark, data_dir, run)).collect()[0]["model_name"]
     ensemble = calibrated_ensemble(spark, data_dir, model, run, folds)
     scored = ensemble.predict(test, raw="raw_probability")
     return scored.select(TELECOM.key, "label", "raw_probability", "churn_probability")
@@ -227,8 +234,16 @@ def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None
     and at their cost-optimal thresholds, calibrates the winner with five
     isotonic folds, sweeps its thresholds and cost ratios, and saves the
     calibrated scoring bundle with leaderboard, curve, sensitivity and
-    summary reports. Returns the leaderboard including the calibrated model.
+    summary reports, the no-model baselines and the acceptance checks of the
+    same test rows. Returns the leaderboard including the calibrated model.
+
+    ``tune_on`` says which rows choose thresholds and the winner: 'test', as
+    published, or 'validation' (see ``tuned_on_validation``).
     """
+    if tune_on not in ("test", "validation"):
+        raise ValueError(f"tune_on must be 'test' or 'validation', not {tune_on!r}")
+    if tune_on == "validation":
+        return tuned_on_validation(spark, data_dir, run_id, out_dir, names)
     run = run_settings(spark, data_dir, run_id)
     out_dir = out_dir or new_run_dir(spark, "model_training")
     runs = _run_frame(spark, data_dir, run)
@@ -247,20 +262,67 @@ def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None
 
     ensemble.save(os.path.join(out_dir, "bundle", "members"))
     bundle_manifest = spark.createDataFrame(
-        [(calibrated_name, float(best["threshold"]), 5, list(TELECOM.numeric), list(TELECOM.categorical),
-          {c: t for c, t in test.dtypes if c in TELECOM.features})],
-        "model_name string, threshold double, members int, numeric_features array<string>, "
-        "categorical_features array<string>, dtypes map<string,string>",
+        [(calibrated_name, float(best["threshold"]), len(ensemble.members), list(TELECOM.numeric),
+          list(TELECOM.categorical), {c: t for c, t in test.dtypes if c in TELECOM.features}, spark.version)],
+        TRAINED_MANIFEST,
     )
     write_json(bundle_manifest, os.path.join(out_dir, "bundle", "manifest"))
     write_csv(board, os.path.join(out_dir, "reports", "leaderboard"), single_file=True)
     write_csv(curve, os.path.join(out_dir, "reports", "threshold_curve"), single_file=True)
     write_csv(sensitivity, os.path.join(out_dir, "reports", "cost_sensitivity"), single_file=True)
+    status = F.when(F.col("label") == 1, TELECOM.positive).otherwise("Stayed")
+    write_csv(metrics.all_baselines(test.withColumn(TELECOM.target, status)), os.path.join(out_dir, "reports", "baselines"))
+    checks = reports.acceptance_checks(all_scores, subscribers(spark, data_dir), runs, boosted=winner,
+                                       calibrated=calibrated_name)
+    write_json(checks, os.path.join(out_dir, "reports", "acceptance_checks"))
     summary = reports.training_summary(all_scores, runs, calibrated=calibrated_name)
     write_json(summary, os.path.join(out_dir, "reports", "summary"))
     return board
 
 
+def load_trained(spark: SparkSession, path: str) -> tuple[calibration.CalibratedEnsemble, dict]:
+    """The calibrated model that ``model_training`` saved, and its manifest."""
+    manifest = read_json(spark, os.path.join(path, "manifest"), TRAINED_MANIFEST)
+    manifest = manifest.collect()[0].asDict()
+    return calibration.CalibratedEnsemble.load(os.path.join(path, "members"), manifest["members"]), manifest
+
+
+def score_with_trained_model(spark: SparkSession, data_dir: str, bundle_dir: str | None = None,
+                             out_dir: str | None = None, names=MODEL_NAMES) -> DataFrame:
+    """Score newly joined subscribers and valid scoring requests with the trained model.
+
+    ``bundle_dir`` names a saved model; without it one is trained and saved
+    first. The model is always used as loaded from storage, and rows whose
+    feature types differ from the saved ones are refused. Predictions and
+    rejected requests, as sent with their reasons, are stored under ``out_dir``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "trained_scores")
+    if bundle_dir is None:
+        model_training(spark, data_dir, out_dir=os.path.join(out_dir, "training"), names=names)
+        bundle_dir = os.path.join(out_dir, "training", "bundle")
+    ensemble, manifest = load_trained(spark, bundle_dir)
+
+    joined = clean.inference_frame(subscribers(spark, data_dir)).select(
+        F.lit("subscriber").alias("source"), F.lit(None).cast("long").alias("request_id"),
+        F.col(TELECOM.key).alias("customer_ref"), *TELECOM.features)
+    requests = scoring_requests(spark, data_dir)
+    valid, _ = scoring.split_valid(requests)
+    sent = valid.select(F.lit("request").alias("source"), "request_id", "customer_ref",
+                        *clean.feature_columns(valid))
+    for rows in (joined, sent):
+        check_bundle_types(manifest, rows)
+    scored = ensemble.predict(joined.unionByName(sent))
+    scored.select(
+        "source", "request_id", "customer_ref", "churn_probability",
+        (F.col("churn_probability") >= F.lit(manifest["threshold"])).alias("will_churn"),
+        F.lit(manifest["threshold"]).alias("threshold"), F.lit(manifest["model_name"]).alias("model_name"),
+        month_to_month_flag(TELECOM).alias("rule_baseline_would_flag"),
+    ).write.parquet(os.path.join(out_dir, "predictions"))
+    rejected = scoring.with_reasons(requests.withColumn("request", F.struct(*requests.columns)))
+    rejected.where(F.size("reasons") > 0).select("request.*", "reasons").write.parquet(os.path.join(out_dir, "quarantine"))
+    return spark.read.parquet(os.path.join(out_dir, "predictions"))
+
+
 def tuned_on_validation(spark: SparkSession, data_dir: str, run_id: int | None = None,
                         out_dir: str | None = None, names=MODEL_NAMES, folds: int = 5) -> DataFrame:
     """Training with thresholds and the winner chosen on a validation split.

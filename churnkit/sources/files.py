@@ -36,13 +36,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True,
+             multi_line: bool = True) -> DataFrame:
     """Read a headed CSV with a declared schema.
 
+    Text fields may hold line breaks; a caller who knows that none does passes
+    ``multi_line=False``, and large files are then read by many tasks.
+
     With ``strict`` the header must name the declared columns and a malformed
     record fails the read.
     """
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     if strict:
         reader = reader.option("enforceSchema", "false").option("mode", "FAILFAST")
     df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
@@ -78,14 +82,34 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it names it."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), root
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of part files rather than one file."""
+    fs, root = _hadoop(spark, path)
+    return fs.getFileStatus(root).isDirectory()
+
+
+def listing(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every file of a stored table."""
+    fs, root = _hadoop(spark, path)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def latest_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest stored version of the table at ``path``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("v")
-    )
+    fs, root = _hadoop(spark, path)
+    found = [st.getPath() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("v")]
+    # Spark marks a finished write; an interrupted one is passed over.
+    versions = sorted(p.getName() for p in found if fs.exists(p.suffix("/_SUCCESS")))
     if not versions:
         raise FileNotFoundError(f"no stored version under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")

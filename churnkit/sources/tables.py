@@ -81,6 +81,22 @@ SCORER_TERM_SCHEMA = T.StructType(
     ]
 )
 
+#: What batch and stream scoring store, partitioned by outcome.
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("customer_ref", T.StringType()),
+        T.StructField("churn_probability", T.DoubleType()),
+        T.StructField("will_churn", T.BooleanType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("rule_baseline_would_flag", T.BooleanType()),
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+        T.StructField("request", SCORING_REQUEST_SCHEMA),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "subscribers": SUBSCRIBER_SCHEMA,
     "scoring_requests": SCORING_REQUEST_SCHEMA,

@@ -21,12 +21,11 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit.functions.scorer import LinearScorer
-from churnkit.operators.scoring import PREDICTION_COLUMNS, batch_results
-from churnkit.sources.tables import SCORING_REQUEST_SCHEMA
+from churnkit.operators.scoring import batch_results, predictions_of, rejects_of
+from churnkit.sources.tables import RESULT_SCHEMA, SCORING_REQUEST_SCHEMA
 
 
 @dataclass
@@ -81,15 +80,15 @@ def run_to_end(queries: list[StreamingQuery], timeout_seconds: float | None = No
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
-def _committed(spark: SparkSession, layout: StreamLayout, outcome: str) -> DataFrame:
-    return spark.read.parquet(layout.results).where(F.col("outcome") == F.lit(outcome)).drop("outcome")
+def _committed(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    return spark.read.schema(RESULT_SCHEMA).parquet(layout.results)
 
 
 def stored_predictions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Predictions committed by the file sink (only committed files are read)."""
-    return _committed(spark, layout, "predictions").select("request_id", "customer_ref", *PREDICTION_COLUMNS)
+    return predictions_of(_committed(spark, layout))
 
 
 def stored_rejects(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Rejected requests with their reasons, as committed by the file sink."""
-    return _committed(spark, layout, "quarantine").drop(*PREDICTION_COLUMNS)
+    """Rejected requests as sent, with their reasons, as committed by the file sink."""
+    return rejects_of(_committed(spark, layout))

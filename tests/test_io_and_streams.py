@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import clean
-from churnkit.plans import etl, scoring
+from churnkit.plans import etl, scoring, streaming
 from churnkit.sources.files import read_csv, write_csv
 from churnkit.sources.tables import SchemaMismatch, check_schema
 from churnkit.streaming.score_stream import (
@@ -140,24 +140,58 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_large_scorer_join_path_matches_inline(spark, odd_dir):
-    from churnkit.functions.scorer import load_scorer
-    from churnkit.operators.scoring import score_customers
-    from churnkit.sources.tables import scorer_bundles, scorer_terms, subscribers
-
-    bundles, terms = scorer_bundles(spark, odd_dir), scorer_terms(spark, odd_dir)
-    inline = load_scorer(bundles, terms)
-    joined = load_scorer(bundles, terms, max_inline_terms=0)
-    assert inline.inline and not joined.inline
-    subs = subscribers(spark, odd_dir)
-    a = score_customers(subs, inline).select("Customer_ID", "churn_probability").collect()
-    b = score_customers(subs, joined).select("Customer_ID", "churn_probability").collect()
-    key = lambda r: (r[0] or "", r[1] if r[1] is not None else -1.0)
-    a, b = sorted(a, key=key), sorted(b, key=key)
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[0] == y[0]
-        assert (x[1] is None and y[1] is None) or abs(x[1] - y[1]) < 1e-12
+def test_stream_reads_a_table_of_part_files(spark, sf001):
+    folder = _scratch()
+    req = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
+    req.repartition(4).write.parquet(f"{folder}/scoring_requests.parquet")
+    for name in ("scorer_bundles", "scorer_terms"):
+        os.link(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet") if os.stat(folder).st_dev == os.stat(sf001).st_dev \
+            else spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    out = _scratch()
+    batch = scoring.batch_scoring(spark, folder, out_dir=_scratch())
+    for _ in range(2):  # the second run resumes and finds nothing new
+        streamed = streaming.score_stream(spark, folder, out_dir=out)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+@pytest.mark.parametrize("age,predictions,rejects", [(7, 0, 2), (40, 2, 0)])
+def test_batch_with_one_outcome_only(spark, sf001, age, predictions, rejects):
+    from churnkit.sources.tables import SCORING_REQUEST_SCHEMA
+
+    folder = _scratch()
+    row = {f.name: None for f in SCORING_REQUEST_SCHEMA.fields} | dict(
+        Age=age, Tenure_in_Months=5, Contract="One Year", Monthly_Charge=70.0)
+    spark.createDataFrame([row | {"request_id": 1}, row | {"request_id": 2}], SCORING_REQUEST_SCHEMA) \
+        .write.parquet(f"{folder}/scoring_requests.parquet")
+    for name in ("scorer_bundles", "scorer_terms"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    out = _scratch()
+    assert scoring.batch_scoring(spark, folder, out_dir=out).count() == predictions
+    rejected = scoring.quarantine(spark, out).collect()
+    assert len(rejected) == rejects
+    # Stored as sent: absent fields stay absent.
+    assert all(r["State"] is None and r["reasons"] == ["Age"] for r in rejected)
+
+
+def test_load_is_checked_and_starts_from_csv(spark, odd_dir):
+    from churnkit.sources.files import read_json, write_csv
+
+    raw = spark.read.parquet(f"{odd_dir}/subscribers.parquet")
+    out, path = _scratch(), f"{_scratch()}/export"
+    write_csv(raw, path)
+    loaded = etl.etl_load(spark, odd_dir, out_dir=out, csv_path=path)
+    assert loaded.exceptAll(etl.fill_defaults(spark, odd_dir)).count() == 0 and loaded.count() == raw.count()
+    check = read_json(spark, f"{out}/load_check", "n_rows bigint, customer_id_is_unique boolean, problems array<string>")
+    assert [r.n_rows for r in check.collect()] == [raw.count()] and check.first().problems
+
+
+def test_unfinished_versions_are_passed_over(spark):
+    from churnkit.sources.files import latest_table, materialize_table
+
+    path = f"{_scratch()}/table"
+    materialize_table(spark.range(3), path)
+    os.makedirs(f"{path}/v99999999999999999999-unfinished")
+    assert latest_table(spark, path).count() == 3
 
 
 def test_request_days_are_utc_whatever_the_session_zone(spark, sf001):

@@ -15,12 +15,11 @@ def test_scoring_has_no_shuffle_or_python(spark, sf01):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_batch_predictions_plan_is_narrow(spark, sf01):
-    from churnkit.operators.scoring import batch_predictions, split_valid
+def test_batch_results_plan_is_narrow(spark, sf01):
+    from churnkit.operators.scoring import batch_results
     from churnkit.sources.tables import scoring_requests
 
-    valid, _ = split_valid(scoring_requests(spark, sf01))
-    plan = _plan(batch_predictions(valid, scoring.published_scorer(spark, sf01)))
+    plan = _plan(batch_results(scoring_requests(spark, sf01), scoring.published_scorer(spark, sf01)))
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
