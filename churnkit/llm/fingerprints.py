@@ -30,12 +30,16 @@ RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint stri
           "near_edited double, near_next double")
 
 
-def phrase_ends(text: str) -> list[int]:
-    """Where the phrases of ``text`` end; a last, repeated phrase counts too."""
-    seen: set[str] = set()
-    add, ends = seen.add, []
-    start = 0
-    for stop in range(1, len(text) + 1):
+def phrase_ends(text: str, known: list[int] = ()) -> list[int]:
+    """Where the phrases of ``text`` end; a last, repeated phrase counts too.
+
+    ``known`` are the first ends, if another text with the same beginning has
+    been parsed; parsing goes on from there.
+    """
+    ends = list(known)
+    seen = {text[a:b] for a, b in zip([0, *ends], ends)}
+    add, start = seen.add, ends[-1] if ends else 0
+    for stop in range(start + 1, len(text) + 1):
         phrase = text[start:stop]
         if phrase not in seen:
             add(phrase)
@@ -46,11 +50,11 @@ def phrase_ends(text: str) -> list[int]:
     return ends
 
 
-def signature(text: str) -> np.ndarray:
+def signature(text: str, ends: list[int] | None = None) -> np.ndarray:
     """The smallest distinct phrase hashes, ascending; empty for the empty text."""
     if not text:
         return np.zeros(0, "<u4")
-    ends = np.array(phrase_ends(text))
+    ends = np.array(phrase_ends(text) if ends is None else ends)
     hashes = stretch_hashes(text, np.r_[0, ends[:-1]], ends)
     return np.unique((hashes >> np.uint64(32)).astype("<u4"))[:SIGNATURE]
 
@@ -112,18 +116,22 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = []
             part = batch.slice(start, 500)
             for doc_id, text, place in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "place"))):
-                own = signature(text)
+                ends = phrase_ends(text)
+                own = signature(text, ends)
                 if last is not None and last[2] == place:
                     out.append(_compared(*last, text, own))
-                last = doc_id, text, place, own
+                last = doc_id, text, place, own, ends
             if out:
                 names = [c.split(" ")[0] for c in RESULT.split(", ")]
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
 
-def _compared(doc_id: int | None, text: str, _place: int, own: np.ndarray, after: str, after_own: np.ndarray) -> tuple:
+def _compared(doc_id: int | None, text: str, _place: int, own: np.ndarray, ends: list[int], after: str,
+              after_own: np.ndarray) -> tuple:
     changed = edited(text, after)
-    changed_own = signature(changed)
+    # Both texts begin alike, so their first phrases are the same.
+    alike = [e for e in ends if e < len(text) - len(text) // 2]
+    changed_own = signature(changed, phrase_ends(changed, alike))
     return (doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), as_string(own), as_string(changed_own),
             likeness(own, changed_own), likeness(own, after_own))
