@@ -11,6 +11,7 @@ Vectors and queries meet in blocks, so memory stays bounded at any size.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Directions, and the chance to miss a vector that lies within the radius.
-DIRECTIONS, MISS = 60, 0.03
+DIRECTIONS, MISS = 24, 0.03
 #: Radii tried in turn, as distances of unit vectors; a query that finds too few
 #: vectors within the last one is compared with all.
-RADII = (0.15, 0.5, 0.9, 1.05, 1.2)
+RADII = (0.15, 0.3, 0.5, 0.7, 0.85, 1.0, 1.05, 1.1, 1.15, 1.2)
 #: Vectors in a block of candidates and in a block of queries.
 BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 2_048
 
@@ -33,16 +34,20 @@ class CollisionIndex:
         directions = np.random.default_rng(seed).standard_normal((DIRECTIONS, units.shape[1]))
         self.directions = directions
         projected = directions @ units.T
-        self.order = np.argsort(projected, axis=1).astype("i4")
+        self.order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
 
-    def candidates(self, query: np.ndarray, half: float, threshold: int) -> np.ndarray:
-        """Vectors in at least ``threshold`` of the query's windows."""
-        centre = self.directions @ query
-        hits = [order[np.searchsorted(line, c - half):np.searchsorted(line, c + half, "right")]
-                for line, order, c in zip(self.sorted, self.order, centre)]
-        counts = np.bincount(np.concatenate(hits), minlength=self.order.shape[1])
-        return np.flatnonzero(counts >= threshold)
+    def collisions(self, query: np.ndarray, halves: np.ndarray) -> Iterator[np.ndarray]:
+        """Every vector's number of windows around the query that hold it, for each
+        half width in ascending order. A wider window only counts what it adds."""
+        counts = np.zeros(self.order.shape[1], "i8")
+        edges = np.r_[-halves[::-1], 0.0, 0.0, halves]
+        ends = [np.searchsorted(line, c + edges) for line, c in zip(self.sorted, self.directions @ query)]
+        for step in range(len(halves)):
+            left, right = len(halves) - 1 - step, len(halves) + 1 + step
+            added = [order[e[k]:e[k + 1]] for order, e in zip(self.order, ends) for k in (left, right)]
+            counts += np.bincount(np.concatenate(added), minlength=len(counts))
+            yield counts
 
 
 def window_for(radius: float) -> tuple[float, int]:
@@ -65,15 +70,28 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
                  k: int) -> list[tuple[int, int, float]]:
     """(query's place, vector's place, cosine) of each query's k nearest in the block."""
     norms, query_norms = np.sqrt((vectors ** 2).sum(axis=1)), np.sqrt((queries ** 2).sum(axis=1))
-    index = CollisionIndex(vectors / norms[:, None])
+    units = vectors / norms[:, None]
+    index = CollisionIndex(units)
+    halves, thresholds = zip(*map(window_for, RADII))
     out: list[tuple[int, int, float]] = []
     for q, (query, norm) in enumerate(zip(queries, query_norms)):
-        for radius in (*RADII, None):
-            near = np.arange(len(ids)) if radius is None else index.candidates(query / norm, *window_for(radius))
-            near = near[ids[near] != query_ids[q]]
-            scores = (vectors[near] * query).sum(axis=1) / (norms[near] * norm)
-            if radius is None or (2 - 2 * scores <= radius * radius).sum() >= k:
+        unit = query / norm
+        # Cosines of the vectors verified so far; the query's own row is none of them.
+        cosines = np.full(len(ids), -np.inf)
+        waiting = ids != query_ids[q]
+        for radius, threshold, counts in zip(RADII, thresholds, index.collisions(unit, np.array(halves))):
+            near = np.flatnonzero(waiting & (counts >= threshold))
+            cosines[near] = units[near] @ unit
+            waiting[near] = False
+            if (2 - 2 * cosines <= radius * radius).sum() >= k:
                 break
+        else:
+            near = np.flatnonzero(waiting)
+            cosines[near] = units[near] @ unit
+        # The last digits decide ties, so the best are scored again, each by the same sums.
+        least = np.partition(cosines, -k)[-k] if len(ids) > k else -np.inf
+        near = np.flatnonzero((cosines >= least - 1e-9) & (cosines > -np.inf))
+        scores = (vectors[near] * query).sum(axis=1) / (norms[near] * norm)
         best = np.lexsort((ids[near], -scores))[:k]
         out += [(q, int(near[b]), float(scores[b])) for b in best]
     return out
