@@ -212,3 +212,17 @@ def inference_frame(df: DataFrame, spec: ChurnSpec = TELECOM, features=None,
     complete = rows.where(all_present(feats))
     return complete.select(F.col(spec.key), *_feature_projection(complete, spec, feats))
 
+
+def with_key_problem(rows: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
+    """Distinct rows with ``reason``: 'blank_key', 'conflicting_key' or NULL.
+
+    A key conflicts when several, differing rows hold it: nothing in an export
+    says which one is current. Only the repeated keys are joined back, so the
+    rows of a key need not fit into one task.
+    """
+    key = F.col(spec.key)
+    blank = F.coalesce(key.rlike(r"(?U)^\s*$"), F.lit(True))
+    repeated = rows.where(~blank).groupBy(spec.key).agg(F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select(spec.key, F.lit("conflicting_key").alias("conflict"))
+    return rows.join(repeated, spec.key, "left") \
+        .select(*rows.columns, F.when(blank, F.lit("blank_key")).otherwise(F.col("conflict")).alias("reason"))

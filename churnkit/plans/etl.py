@@ -109,6 +109,26 @@ def etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, min
     return production
 
 
+def clean_export_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rows: int = 0,
+                      spec: ChurnSpec = TELECOM, csv_path: str | None = None) -> DataFrame:
+    """Load an export whose keys are not unique: one undisputed row per customer.
+
+    Rows that repeat exactly count once. Rows with a blank key, and all rows of a
+    key that still has several, go to ``quarantine`` as they came, with their
+    reason; the others are filled and published as ``production``. Both are new
+    table versions, written only after the load check has passed, so a failing
+    load leaves earlier outputs untouched. ``csv_path`` names a headed CSV
+    export to load in place of the stored table.
+    """
+    raw = raw_export(spark, data_dir, csv_path, spec)
+    out_dir = out_dir or new_run_dir(spark, "clean_export_load")
+    marked = clean.with_key_problem(materialize_table(raw.distinct(), os.path.join(out_dir, "staging")), spec)
+    accepted = marked.where("reason IS NULL").drop("reason")
+    log.info("load check: %s", gate(accepted, min_rows, spec))
+    materialize_table(marked.where("reason IS NOT NULL"), os.path.join(out_dir, "quarantine"))
+    return materialize_table(clean.production_rows(accepted, spec), os.path.join(out_dir, "production"))
+
+
 def fill_defaults(spark: SparkSession, data_dir: str, spec: ChurnSpec = TELECOM) -> DataFrame:
     """The production rows: every raw row with its structural NULLs filled."""
     return clean.production_rows(subscribers(spark, data_dir), spec)
