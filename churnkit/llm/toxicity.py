@@ -45,8 +45,9 @@ REACH = 3
 
 #: Most labelled texts of each class that are used for fitting.
 TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000
-#: Least toxic texts with a learnt stem, and how much commoner it is in them.
-SUPPORT, LIFT = 5, 20
+#: Least words that a learnt stem follows in toxic texts, also as a share of
+#: these texts, and how much commoner it is in them.
+SUPPORT, SUPPORT_SHARE, LIFT = 5, 0.01, 20
 
 _WORD, _CLAUSE = re.compile(r"[^\W\d_]+"), re.compile(r"[.!?;:\n]+")
 
@@ -114,7 +115,7 @@ class Grammar:
         return ""
 
     def clauses(self, text: str) -> Counter:
-        """How many clauses of the text bear each mark."""
+        """How often the clauses of the text bear each mark."""
         text = text.lower()
         found: Counter = Counter()
         triggers = self._triggers
@@ -123,17 +124,17 @@ class Grammar:
         for clause in _CLAUSE.split(text):
             words = _WORD.findall(clause)
             if any(w[:4] in triggers for w in words):
-                state, marks = GRAMMAR.start, set()
+                state, marks = GRAMMAR.start, Counter()
                 for word in words:
                     state, mark = GRAMMAR.step(state, self.mark(word))
-                    marks.add(mark)
+                    marks[mark] += 1
                 if "directed threat" in marks:
-                    marks.discard("threat")
-                found.update(marks.intersection(MARKS))
+                    del marks["threat"]
+                found.update({m: marks[m] for m in MARKS if marks[m]})
         return found
 
     def features(self, text: str) -> list[float]:
-        """Presence of each mark, growing slowly with the clauses that bear it."""
+        """Presence of each mark, growing slowly with how often it stands in clauses."""
         found = self.clauses(text)
         return [1 + math.log(found[m]) if found[m] else 0.0 for m in MARKS]
 
@@ -181,25 +182,40 @@ def _fitted(x: np.ndarray, y: np.ndarray, start: np.ndarray, pull: float = 0.5)
 
 
 def _learnt_insults(texts: DataFrame) -> list[str]:
-    """Word stems that are far commoner in toxic texts than in clean ones."""
+    """Word stems that are far commoner in toxic texts than in clean ones.
+
+    An insult stands after ever other words, while a word of a text that was
+    copied keeps its neighbour; so support counts neighbours, not texts.
+    """
     def stems(batch: list[str]) -> dict[str, list]:
-        return {"stems": [sorted({w[:k] for w in set(_WORD.findall(t.lower())) for k in range(4, 9) if len(w) >= k})
-                          for t in batch]}
+        found = []
+        for text in batch:
+            words, first = _WORD.findall(text.lower()), {}
+            for before, word in zip(["", *words], words):
+                if word not in first:
+                    for k in range(4, min(len(word), 8) + 1):
+                        first.setdefault(word[:k], before)
+                    first.setdefault(word, before)
+            found.append([f"{stem} {before}" for stem, before in first.items() if 4 <= len(stem) <= 8])
+        return {"stems": found}
 
     sizes = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return []
+    part = F.split("stem", " ")
     counts = map_texts(texts, stems, "stems array<string>", keep=("toxic",)) \
         .select("toxic", F.explode("stems").alias("stem")) \
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+        .select("toxic", part[0].alias("stem"), F.when(F.col("toxic") == 1, part[1]).alias("before")) \
+        .groupBy("stem", "before").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")) \
+        .groupBy("stem").agg(F.count("before").alias("support"), F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     lift = (F.col("toxic") / sizes[1]) / ((F.col("n") - F.col("toxic") + 1) / sizes[0])
-    found = {r.stem: r.toxic for r in counts.where((F.col("toxic") >= SUPPORT) & (lift >= LIFT)).collect()}
-    # Of stems that continue each other, the longest that loses no text.
+    found = {r.stem: r.toxic for r in counts.where((F.col("support") >= max(SUPPORT, SUPPORT_SHARE * sizes[1])) & (lift >= LIFT)).collect()}
+    # Of stems that continue each other, the longest that loses few texts.
     shortest = [s for s in found if s[:-1] not in found]
     out = []
     for stem in shortest:
         while longer := [s for s in found if len(s) == len(stem) + 1 and s.startswith(stem)
-                         and found[s] >= 0.98 * found[stem]]:
+                         and found[s] >= 0.9 * found[stem]]:
             stem = longer[0]
         out.append(stem)
     return sorted(out)

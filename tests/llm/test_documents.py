@@ -122,6 +122,16 @@ def _corpus(spark):
     return docs, labels
 
 
+def test_words_of_copied_abuse_are_not_learnt(spark):
+    docs, labels = _corpus(spark)
+    # Made-up abuse that was copied twenty times.
+    copies = spark.range(1000, 1020).selectExpr("id AS doc_id", "'what a zorgel said the quiet gardener' AS text")
+    both = labels.unionByName(copies.selectExpr("doc_id", "1 AS quality", "1 AS toxic"))
+    model = toxicity.fit(docs.select("doc_id", "text").unionByName(copies), both)
+    assert any(s.startswith("zorg") for s in model.learnt)
+    assert not {"gard", "quie"} & {s[:4] for s in model.learnt}
+
+
 def test_classifiers_and_pipeline(spark, odd_docs, no_docs, tmp_path):
     docs, labels = _corpus(spark)
     rude, good = toxicity.fit(docs, labels), quality.fit(docs, labels)
