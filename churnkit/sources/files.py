@@ -107,7 +107,8 @@ def listing(spark: SparkSession, path: str) -> tuple:
 def latest_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest stored version of the table at ``path``."""
     fs, root = _hadoop(spark, path)
-    found = [st.getPath() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("v")]
+    there = fs.listStatus(root) if fs.exists(root) else []
+    found = [st.getPath() for st in there if st.isDirectory() and st.getPath().getName().startswith("v")]
     # Spark marks a finished write; an interrupted one is passed over.
     versions = sorted(p.getName() for p in found if fs.exists(p.suffix("/_SUCCESS")))
     if not versions:
