@@ -1,22 +1,30 @@
 """Packing documents into training windows together with related ones.
 
-Documents are dealt into shards, and each shard gets a BM25 inverted index of
-its token ids. A window starts with a seed document; unused documents that
-match the seed best fill it up, and the last one is cut where the window ends
-and opens the next window.
+Documents are related by BM25 over their token ids, with document frequencies
+and the mean length of the whole corpus. A tree of splits by content deals
+documents to bounded shards, so that a seed finds many related ones in its own. A
+window starts with a seed document; unused documents that match the seed best
+fill it up, and the last one is cut where the window ends and opens the next
+window.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.arrow import map_texts, texts_by_id
+from churnkit.llm.arrow import CHUNK_BYTES, map_texts, texts_by_id
 from churnkit.llm.tokenizing import word_encoder
+from churnkit.session import new_run_dir
 
 WINDOW = 4096
 #: Text bytes in a shard; a task holds one shard's ids and index.
@@ -24,56 +32,155 @@ SHARD_TEXT_BYTES = 8 << 20
 #: Terms of a seed that are looked up: those which weigh most.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
+#: Numbers in a document's sketch, and sketches for each shard that shape the tree.
+SKETCH, SKETCHES_PER_SHARD = 64, 64
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
+def term_counts(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and count of every distinct term of each document, in this order."""
+    if not docs:
+        return (np.zeros(0, "i8"),) * 3
+    keys = np.repeat(np.arange(len(docs)) << 32, [len(d) for d in docs]) | np.concatenate(docs).astype("i8")
+    keys.sort()
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.diff(np.r_[first, len(keys)])
+
+
+@dataclass(frozen=True)
+class CorpusTerms:
+    """What BM25 needs to know of all documents."""
+
+    documents: int
+    mean_length: float
+    #: Documents that hold each term.
+    frequencies: np.ndarray
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> CorpusTerms:
+        return cls(len(docs), sum(map(len, docs)) / max(1, len(docs)), np.bincount(term_counts(docs)[1]))
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What terms add to the score of documents of these lengths that hold them so often."""
+        idf = np.log1p((self.documents - self.frequencies + 0.5) / (self.frequencies + 0.5))
+        return idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+
+
 class LexicalIndex:
     """BM25 over documents given as arrays of token ids."""
 
-    def __init__(self, docs: list[np.ndarray]) -> None:
-        lengths = np.array([len(d) for d in docs], "i8")
-        owner = np.repeat(np.arange(len(docs)), lengths)
-        tokens = np.concatenate(docs).astype("i8") if docs else np.zeros(0, "i8")
-        keys = tokens * len(docs) + owner
-        keys.sort()
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, "i8")
-        counts = np.diff(np.r_[first, len(keys)])
-        term, self.docs = np.divmod(keys[first], max(1, len(docs)))
+    def __init__(self, docs: list[np.ndarray], corpus: CorpusTerms) -> None:
+        owner, term, counts = term_counts(docs)
         self.size = len(docs)
-        # Terms of one document alone lead to no neighbour.
-        opens = np.flatnonzero(np.r_[True, term[1:] != term[:-1]]) if len(term) else np.zeros(0, "i8")
-        spread = np.diff(np.r_[opens, len(term)])
-        idf = np.log1p((len(docs) - spread + 0.5) / (spread + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(docs) else 1.0))
-        self.weights = np.repeat(idf, spread) * counts * (K1 + 1) / (counts + norm[self.docs])
-        self.opens, self.spread = opens, spread
-        # The same entries by document, to look up a seed's terms.
-        entry_term = np.repeat(np.arange(len(opens)), spread)
-        shared = np.repeat(spread > 1, spread)
-        order = np.lexsort((-self.weights[shared], self.docs[shared]))
-        self.doc_terms = entry_term[shared][order]
-        self.doc_starts = np.searchsorted(self.docs[shared][order], np.arange(len(docs) + 1))
+        weights = corpus.weights(term, counts, np.array([len(d) for d in docs], "i8")[owner])
+        self.doc_starts = np.searchsorted(owner, np.arange(len(docs) + 1))
+        spread = np.bincount(term)
+        # Terms of many documents are columns of a matrix, the others lists of documents.
+        common = spread > len(docs) / 8
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((len(docs), int(common.sum())), "f4")
+        dense = common[term]
+        self.matrix[owner[dense], self.column[term[dense]]] = weights[dense]
+        self.terms, self.term_weights = term, weights
+        rare = np.flatnonzero(~dense)
+        rare = rare[np.argsort(term[rare].astype("u2" if len(spread) <= 1 << 16 else "i8"), kind="stable")]
+        self.docs, self.weights = owner[rare], weights[rare]
+        self.spread = np.where(common, 0, spread)
+        self.opens = np.cumsum(self.spread) - self.spread
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for the heaviest terms of the seed."""
+        own = slice(self.doc_starts[seed], self.doc_starts[seed + 1])
+        terms = self.terms[own][np.argsort(-self.term_weights[own], kind="stable")[:QUERY_TERMS]]
+        column, spread = self.column[terms], self.spread[terms]
+        asked = np.zeros(self.matrix.shape[1], "f4")
+        asked[column[column >= 0]] = 1
+        places = np.arange(spread.sum()) + np.repeat(self.opens[terms] - np.cumsum(spread) + spread, spread)
+        return self.matrix @ asked + np.bincount(self.docs[places], self.weights[places], minlength=self.size)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a looked-up term with the seed, best first."""
-        terms = self.doc_terms[self.doc_starts[seed]:self.doc_starts[seed + 1]][:QUERY_TERMS]
-        if not len(terms):
-            return np.zeros(0, "i8")
-        places = np.concatenate([np.arange(self.opens[t], self.opens[t] + self.spread[t]) for t in terms.tolist()])
-        scores = np.bincount(self.docs[places], self.weights[places], minlength=self.size) * unused
+        """Unused documents that share a term with the seed, best first."""
+        scores = self.scores(seed) * unused
         found = np.flatnonzero(scores)
-        return found[np.lexsort((found, -scores[found]))]
+        return found[np.argsort(-scores[found], kind="stable")]
+
+
+@functools.lru_cache(maxsize=1)
+def _term_directions(terms: int) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((terms, SKETCH), "f4")
+
+
+def sketches(docs: list[np.ndarray], marks: np.ndarray, corpus: CorpusTerms) -> np.ndarray:
+    """Short vectors that lie close to each other for documents which share weighty terms.
+
+    The last number comes from the document's mark alone and is tiny: it only
+    tells copies apart, so that a large group of them can be split too.
+    """
+    owner, term, counts = term_counts(docs)
+    weights = np.sqrt(corpus.weights(term, counts, np.array([len(d) for d in docs], "i8")[owner])).astype("f4")
+    directions, ends = _term_directions(len(corpus.frequencies)), np.searchsorted(owner, np.arange(len(docs) + 1))
+    out = np.empty((len(docs), SKETCH + 1), "f4")
+    for k, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
+        out[k, :-1] = weights[a:b] @ directions[term[a:b]]
+    out[:, :-1] /= np.maximum(np.linalg.norm(out[:, :-1], axis=1, keepdims=True), 1e-9)
+    out[:, -1] = marks / 2.0 ** 63 * 1e-3
+    return out
+
+
+class ContentTree:
+    """Deals sketches to shards of about equal weight, close ones to the same.
+
+    Every node splits its sketches across the direction in which they differ most.
+    """
+
+    def __init__(self, rows: np.ndarray, weights: np.ndarray, shards: int) -> None:
+        self.directions = np.zeros((max(1, shards - 1), rows.shape[1]), "f4")
+        self.cuts = np.zeros(max(1, shards - 1), "f4")
+        #: The next node on either side, or -1 - shard.
+        self.next = np.full((max(1, shards - 1), 2), -1)
+        self._nodes = self._shards = 0
+        self._grow(rows, weights, shards)
+
+    def _grow(self, rows: np.ndarray, weights: np.ndarray, shards: int) -> int:
+        if shards == 1:
+            self._shards += 1
+            return -self._shards
+        node, self._nodes = self._nodes, self._nodes + 1
+        if len(rows) > 1:
+            apart = rows - rows.mean(axis=0)
+            self.directions[node] = np.linalg.eigh(apart.T.astype("f8") @ apart)[1][:, -1]
+            places = rows @ self.directions[node]
+            order = np.argsort(places)
+            share = np.cumsum(weights[order]) / weights.sum()
+            self.cuts[node] = places[order[np.searchsorted(share, (shards // 2) / shards)]]
+        else:
+            self.directions[node, -1] = 1
+        right = rows @ self.directions[node] > self.cuts[node]
+        self.next[node] = (self._grow(rows[~right], weights[~right], shards // 2),
+                           self._grow(rows[right], weights[right], shards - shards // 2))
+        return node
+
+    def shards(self, rows: np.ndarray) -> np.ndarray:
+        """The shard of each sketch."""
+        node = np.full(len(rows), 0 if self._nodes else -1)
+        while (inner := np.flatnonzero(node >= 0)).size:
+            at = node[inner]
+            right = np.einsum("ij,ij->i", rows[inner], self.directions[at]) > self.cuts[at]
+            node[inner] = self.next[at, right.astype("i8")]
+        return -1 - node
 
 
-def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+def pack(docs: list[np.ndarray], window: int = WINDOW,
+         corpus: CorpusTerms | None = None) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that fill windows.
 
+    ``corpus`` describes all documents if ``docs`` are only some of them.
     Only the last window can stay short; it is cut into sequences whose lengths
     are powers of two, which need no padding.
     """
-    index = LexicalIndex(docs)
+    index = LexicalIndex(docs, corpus or CorpusTerms.of(docs))
     unused = np.ones(len(docs), bool)
     pieces: list[tuple[int, int, int, int, int]] = []
     related, next_seed, sequence, filled = iter(()), 0, 0, 0
@@ -125,12 +232,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     as documents of their own, also under a null doc_id. An empty table gives
     no rows.
     """
-    texts = texts_by_id(docs)
-    size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("text")).first()
-    shards = max(1, -(-((size or 0) + 16 * rows) // shard_text_bytes))
     end = np.array([end_id], "<u4").tobytes()
     # Ids of small vocabularies travel as 16-bit numbers.
-    kind = "<u2" if max(word_encoder(tokenizer_path).size, end_id + 1) <= 1 << 16 else "<u4"
+    terms = max(word_encoder(tokenizer_path).size, end_id + 1)
+    kind = "<u2" if terms <= 1 << 16 else "<u4"
 
     def encode(batch: list[str]) -> dict[str, list]:
         ids = word_encoder(tokenizer_path).encode(batch)
@@ -139,7 +244,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "ids"], ignore_index=True)
         ids = [np.frombuffer(i, kind) for i in group["ids"]]
-        made = pd.DataFrame(pack(ids, window), columns=["doc", "start", "length", "sequence", "offset"])
+        made = pd.DataFrame(pack(ids, window, corpus), columns=["doc", "start", "length", "sequence", "offset"])
         parts = [ids[d][a:a + n].astype("<u4").tobytes() for d, a, n in zip(made["doc"], made["start"], made["length"])]
         doc = made["doc"].to_numpy()
         out = {
@@ -152,6 +257,66 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
         }
         return pd.DataFrame(out | ({"ids": parts} if with_ids else {})).astype({"doc_id": "Int64"})
 
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard")
-    encoded = map_texts(texts.select("doc_id", "text", shard), encode, "ids binary", keep=("doc_id", "shard"))
-    return encoded.groupBy("shard").applyInPandas(fill, PIECES + (", ids binary" if with_ids else ""))
+    texts = texts_by_id(docs).withColumn("bytes", F.octet_length("text"))
+    stored = f"{new_run_dir(docs.sparkSession, 'packing')}/ids"
+    map_texts(texts, encode, "ids binary", keep=("doc_id", "bytes")).write.parquet(stored)
+    encoded = docs.sparkSession.read.parquet(stored)
+    corpus, shards = _corpus_terms(encoded, kind, terms, shard_text_bytes)
+    dealt = _deal(encoded.select("doc_id", "ids"), kind, corpus, shards)
+    return dealt.groupBy("shard").applyInPandas(fill, PIECES + (", ids binary" if with_ids else ""))
+
+
+def _corpus_terms(encoded: DataFrame, kind: str, terms: int, shard_text_bytes: int) -> tuple[CorpusTerms, int]:
+    """Statistics of all documents, and how many shards their texts need."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(terms, "i8")
+        for batch in _parts(batches):
+            held += np.bincount(term_counts(_ids(batch, kind))[1], minlength=terms)
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_pydict({"term": found, "documents": held[found]})
+
+    rows, size, id_bytes = encoded.agg(F.count("ids"), F.sum("bytes"), F.sum(F.octet_length("ids"))).first()
+    counts = encoded.select("ids").mapInArrow(count, "term bigint, documents bigint") \
+        .groupBy("term").agg(F.sum("documents").alias("documents")).toPandas()
+    frequencies = np.zeros(terms, "i8")
+    frequencies[counts["term"].to_numpy("i8")] = counts["documents"].to_numpy("i8")
+    corpus = CorpusTerms(rows, (id_bytes or 0) / np.dtype(kind).itemsize / max(1, rows), frequencies)
+    return corpus, max(1, -(-((size or 0) + 16 * rows) // shard_text_bytes))
+
+
+def _deal(encoded: DataFrame, kind: str, corpus: CorpusTerms, shards: int) -> DataFrame:
+    """Add the shard of each document, chosen by its content."""
+    if shards == 1:
+        return encoded.withColumn("shard", F.lit(0).cast("bigint"))
+    marked = encoded.withColumn("mark", F.xxhash64("doc_id", "ids"))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            docs = _ids(batch, kind)
+            rows = sketches(docs, batch.column("mark").to_numpy(), corpus)
+            yield pa.RecordBatch.from_pydict({"sketch": [r.tobytes() for r in rows], "tokens": [len(d) for d in docs]})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            rows = sketches(_ids(batch, kind), batch.column("mark").to_numpy(), corpus)
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "shard": tree.shards(rows)})
+
+    some = marked.where(F.pmod("mark", F.lit(corpus.documents)) < SKETCHES_PER_SHARD * shards)
+    drawn = sorted(map(tuple, some.select("ids", "mark").mapInArrow(sketch, "sketch binary, tokens bigint").collect()))
+    tree = ContentTree(np.frombuffer(b"".join(s for s, _ in drawn), "f4").reshape(-1, SKETCH + 1),
+                       np.array([n for _, n in drawn], "f8"), shards)
+    return marked.mapInArrow(deal, "doc_id bigint, ids binary, shard bigint")
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about CHUNK_BYTES of ids at most."""
+    for batch in batches:
+        part = np.cumsum(pa.compute.binary_length(batch.column("ids")).to_numpy(), dtype="i8") // CHUNK_BYTES
+        cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]).tolist()
+        for start, stop in zip(cuts, cuts[1:]):
+            yield batch.slice(start, stop - start)
+
+
+def _ids(batch: pa.RecordBatch, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(i, kind) for i in batch.column("ids").to_pylist()]

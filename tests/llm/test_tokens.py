@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from churnkit.llm import packing, token_counts, token_files
 from churnkit.llm.piece_codec import PieceCodec
 from churnkit.llm.tokenizing import WordEncoder, tokenizer_file
+from made_up import prose
 
 PARTS = ["a", "b", "the", "ing", " ", " ", "  ", "\n", "\t", "!", "1", "'s", "é", "é", "\x1c", "\xa0", "Σ", "漢", "😀",
          "<|endoftext|>", "▁", "aaaa", "--", "\x00"]
@@ -114,3 +115,17 @@ def test_windows_hold_related_documents():
     for doc, _, _, sequence, _ in packing.pack([topics[k] for k in order], window=400):
         placed[sequence].add(int(order[doc]) // 8)
     assert all(len(t) == 1 for t in placed.values())
+
+
+def test_related_documents_meet_across_shards(spark):
+    topics = {8 * k + t: t for t in range(8) for k in range(20)}
+    rows = [(k, " ".join(f"{word}{'abcdefgh'[t]}" for word in prose(1000 * t + k % 7, 80).split()))
+            for k, t in topics.items()]
+    size = sum(len(text) + 16 for _, text in rows)
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                    tokenizer_file("word_bpe_49k.json"), 2, 256, shard_text_bytes=size // 8 + 1)
+    shards = collections.defaultdict(collections.Counter)
+    for doc, shard in {(r.doc_id, r.sequence_id >> 32) for r in pieces.collect()}:
+        shards[topics[doc]][shard] += 1
+    assert len(set().union(*shards.values())) == 8
+    assert sum(max(s.values()) for s in shards.values()) >= 0.7 * len(rows)
