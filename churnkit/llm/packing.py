@@ -29,8 +29,6 @@ from churnkit.session import new_run_dir
 WINDOW = 4096
 #: Text bytes in a shard; a task holds one shard's ids and index.
 SHARD_TEXT_BYTES = 8 << 20
-#: Terms of a seed that are looked up: those which weigh most.
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 #: Numbers in a document's sketch, and sketches for each shard that shape the tree.
 SKETCH, SKETCHES_PER_SHARD = 64, 64
@@ -83,7 +81,7 @@ class LexicalIndex:
         self.matrix = np.zeros((len(docs), int(common.sum())), "f4")
         dense = common[term]
         self.matrix[owner[dense], self.column[term[dense]]] = weights[dense]
-        self.terms, self.term_weights = term, weights
+        self.terms = term
         rare = np.flatnonzero(~dense)
         rare = rare[np.argsort(term[rare].astype("u2" if len(spread) <= 1 << 16 else "i8"), kind="stable")]
         self.docs, self.weights = owner[rare], weights[rare]
@@ -91,9 +89,8 @@ class LexicalIndex:
         self.opens = np.cumsum(self.spread) - self.spread
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document for the heaviest terms of the seed."""
-        own = slice(self.doc_starts[seed], self.doc_starts[seed + 1])
-        terms = self.terms[own][np.argsort(-self.term_weights[own], kind="stable")[:QUERY_TERMS]]
+        """BM25 of every document for all terms of the seed."""
+        terms = self.terms[self.doc_starts[seed]:self.doc_starts[seed + 1]]
         column, spread = self.column[terms], self.spread[terms]
         asked = np.zeros(self.matrix.shape[1], "f4")
         asked[column[column >= 0]] = 1

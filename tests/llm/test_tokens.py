@@ -129,3 +129,21 @@ def test_related_documents_meet_across_shards(spark):
         shards[topics[doc]][shard] += 1
     assert len(set().union(*shards.values())) == 8
     assert sum(max(s.values()) for s in shards.values()) >= 0.7 * len(rows)
+
+
+def test_neighbours_count_every_shared_term():
+    rng = np.random.default_rng(2)
+    docs = [np.r_[np.arange(60), 60:64], np.repeat(np.arange(60), 3), np.array([60, 61, 70]), np.array([62, 71, 70]),
+            *(rng.integers(60, 90, 20) for _ in range(40))]
+    corpus = packing.CorpusTerms.of(docs)
+    index, mean = packing.LexicalIndex(docs, corpus), np.mean([len(d) for d in docs])
+    for seed in (0, 1, 9):
+        expected = np.zeros(len(docs))
+        for term in set(docs[seed].tolist()):
+            held = sum(term in d for d in docs)
+            for k, d in enumerate(docs):
+                n = np.count_nonzero(d == term)
+                expected[k] += np.log1p((len(docs) - held + 0.5) / (held + 0.5)) * n * 2.2 \
+                    / (n + 1.2 * (0.25 + 0.75 * len(d) / mean))
+        assert np.allclose(index.scores(seed), expected, rtol=1e-5)
+        assert set(index.neighbours(seed, np.ones(len(docs), bool))) == set(np.flatnonzero(expected))
