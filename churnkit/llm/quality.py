@@ -11,13 +11,15 @@ without thinning out the unlabelled.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import map_texts, text_score
-from churnkit.llm.labelled import sample_texts
+from churnkit.llm.labelled import held_out, sample_texts
 
 #: Most trusted and unlabelled texts that are used for fitting.
 TRUSTED_ROWS, UNLABELLED_ROWS = 6_000, 12_000
@@ -82,29 +84,41 @@ def _cut(rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_unlabelled(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None,
+def fit_unlabelled(trusted: np.ndarray, unlabelled: np.ndarray,
+                   count: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
                    steps: int = 2_000, decay: float = 1e-5) -> QualityModel:
-    """Minimise the non-negative risk; the prior is estimated if none is given."""
+    """Minimise the non-negative risk.
+
+    The prior is read off all unlabelled documents: ``count`` gets the cuts and
+    weights of a plain classifier and rising levels, and tells how many of them
+    score below the first level, from each level to the next, and from the last on.
+    """
     cuts = np.quantile(np.r_[trusted, unlabelled], CUTS, axis=0).T
     good, mixed = _cut(trusted, cuts), _cut(unlabelled, cuts)
-    if prior is None:
-        # Fitted on every other row, and the share read off the rest.
-        plain = _descend(good[::2], mixed[::2], None, steps // 3, decay)
-        prior = good_share(good[1::2] @ plain, mixed[1::2] @ plain)
+    # Fitted on every other trusted row, and the share read off the rest.
+    plain = _descend(good[::2], mixed[::2], None, steps // 3, decay)
+    scores = _plain_scores(trusted[1::2], cuts, plain)
+    levels = np.unique(np.quantile(scores, np.linspace(0, 0.99, 100)))
+    prior = good_share(scores, levels, count(cuts, plain, levels))
     return QualityModel(cuts, _descend(good, mixed, prior, steps, decay), prior)
 
 
-def good_share(trusted: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
-    """Share of good rows among the unlabelled, from scores of both.
+def _plain_scores(rows: np.ndarray, cuts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Scores without the last digits, which depend on how many rows are scored at once."""
+    return np.round((_cut(rows, cuts) @ weights).astype("f8"), 4)
+
+
+def good_share(trusted: np.ndarray, levels: np.ndarray, counts: np.ndarray, doubt: float = 0.1) -> float:
+    """Share of good rows among the unlabelled, from trusted scores and counts of the others by level.
 
     Above any score lie at least as many unlabelled rows as their good share
     brings there; the tightest of these bounds counts, sampling error included.
     """
-    levels = np.unique(np.quantile(trusted, np.linspace(0, 0.99, 100)))
-    above = lambda x: 1 - np.searchsorted(np.sort(x), levels) / len(x)
-    error = np.sqrt(np.log(4 / doubt) / 2) * (len(trusted) ** -0.5 + len(unlabelled) ** -0.5)
-    best = np.argmin((above(unlabelled) + error) / above(trusted))
-    return float(np.clip(above(unlabelled)[best] / above(trusted)[best], 0.01, 0.99))
+    good = 1 - np.searchsorted(np.sort(trusted), levels) / len(trusted)
+    mixed = counts[::-1].cumsum()[::-1][1:] / counts.sum()
+    error = np.sqrt(np.log(4 / doubt) / 2) * (len(trusted) ** -0.5 + counts.sum() ** -0.5)
+    best = np.argmin((mixed + error) / good)
+    return float(np.clip(mixed[best] / good[best], 0.01, 0.99))
 
 
 def _descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int, decay: float) -> np.ndarray:
@@ -130,14 +144,25 @@ def fit(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS,
         unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel:
     """Fit on documents that are not held out: those labelled good, and any.
 
-    The two parameters bound how many are used, chosen by a hash of their id.
+    The two parameters bound how many the weights are fitted on, chosen by a
+    hash of their id; the class prior comes from all documents not held out.
     """
     work = lambda texts: {"features": [features(t) for t in texts]}
     trusted, unlabelled = (
         np.array(map_texts(sample_texts(docs, ids, rows), work, "features array<double>").toPandas()["features"].tolist(),
                  float).reshape(-1, len(FEATURES))
         for ids, rows in ((labels.where("quality = 1"), trusted_rows), (docs, unlabelled_rows)))
-    return fit_unlabelled(trusted, unlabelled)
+
+    def count(cuts: np.ndarray, weights: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        def level(texts: list[str]) -> list[float]:
+            rows = np.array([features(t) for t in texts], float).reshape(-1, len(FEATURES))
+            return np.searchsorted(levels, _plain_scores(rows, cuts, weights), "right").tolist()
+
+        found = docs.where(~held_out()).select(text_score(level).cast("int").alias("level")) \
+            .groupBy("level").agg(F.count("*").alias("documents")).collect()
+        return np.bincount([r.level for r in found], [r.documents for r in found], minlength=len(levels) + 1)
+
+    return fit_unlabelled(trusted, unlabelled, count)
 
 
 def score_column(model: QualityModel) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnkit.llm import fingerprints, neighbours, quality, sharding, similarity_join, toxicity
+from churnkit.llm.labelled import held_out
 from made_up import SCHEMA, prose
 
 
@@ -132,6 +133,16 @@ def test_words_of_copied_abuse_are_not_learnt(spark):
     assert not {"gard", "quie"} & {s[:4] for s in model.learnt}
 
 
+def test_class_prior_counts_all_documents(spark, monkeypatch):
+    docs, labels = _corpus(spark)
+    counted = []
+    share = quality.good_share
+    monkeypatch.setattr(quality, "good_share", lambda scores, levels, counts: counted.append(counts.sum())
+                        or share(scores, levels, counts))
+    model = quality.fit(docs, labels, unlabelled_rows=100)
+    assert counted == [docs.where(~held_out()).count()] and 0.5 < model.prior < 0.95
+
+
 def test_classifiers_and_pipeline(spark, odd_docs, no_docs, tmp_path):
     docs, labels = _corpus(spark)
     rude, good = toxicity.fit(docs, labels), quality.fit(docs, labels)
