@@ -10,6 +10,7 @@ from churnkit.llm import (
     fingerprints,
     neighbours,
     packing,
+    phrases,
     quality,
     sharding,
     similarity_join,
@@ -102,3 +103,8 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = sharding.assign_shards(_table(spark, data_dir, "documents"), n_shards=8)
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
