@@ -20,6 +20,7 @@ from churnkit.llm import (
 )
 from churnkit.llm.arrow import map_texts, texts_by_id
 from churnkit.llm.labelled import held_out
+from churnkit.llm.main_text import extract_main_text
 from churnkit.llm.piece_codec import piece_codec
 from churnkit.llm.tokenizing import tokenizer_file
 from churnkit.session import new_run_dir
@@ -108,3 +109,8 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language."""
     return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
