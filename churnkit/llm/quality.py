@@ -92,7 +92,11 @@ def fit_unlabelled(trusted: np.ndarray, unlabelled: np.ndarray,
     The prior is read off all unlabelled documents: ``count`` gets the cuts and
     weights of a plain classifier and rising levels, and tells how many of them
     score below the first level, from each level to the next, and from the last on.
+    With fewer than two trusted rows, or no unlabelled one, there is nothing to
+    learn, and every row scores 0.5.
     """
+    if len(trusted) < 2 or not len(unlabelled):
+        return QualityModel(np.zeros((trusted.shape[1], 1)), np.zeros(2 * trusted.shape[1] + 1), 0.5)
     cuts = np.quantile(np.r_[trusted, unlabelled], CUTS, axis=0).T
     good, mixed = _cut(trusted, cuts), _cut(unlabelled, cuts)
     # Fitted on every other trusted row, and the share read off the rest.

@@ -18,6 +18,8 @@ import numpy as np
 
 #: Words in each of a memo's two generations (about 200 bytes a word).
 MEMO_WORDS = 300_000
+#: Letters that are split into words at once, unless a text is longer; words take ten times the room of letters.
+PART_LETTERS = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,27 +46,36 @@ class WordEncoder:
             spec = json.load(fh)
         self._inner = WordMemo(memo_words, self._encode_words)
         self._first = WordMemo(memo_words, self._encode_words)
-        added = [re.escape(t["content"]) for t in spec["added_tokens"]]
+        self._added = [t["content"] for t in spec["added_tokens"]]
         self._spaces_dropped = _drops_spaces(spec)
         self._lower_cases = self._spaces_dropped and _lower_cases(spec)
         if self._spaces_dropped:
-            irregular = added
+            self._irregular = None
         elif _is_plain_byte_level(spec):
             # A space opens the next word unless it lies inside a longer run.
-            irregular = [*added, r" (?:(?<=\s )\s|\Z(?<=\s ))"]
+            self._irregular = re.compile(r" (?:(?<=\s )\s|\Z(?<=\s ))")
         else:
-            irregular = [""]
-        self._irregular = re.compile("|".join(irregular)) if irregular else None
+            self._irregular = re.compile("")
         self._latin = _LatinWords(spec) if self._lower_cases or _is_plain_byte_level(spec) else None
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        out: list[bytes] = []
+        start = held = 0
+        for stop, text in enumerate(texts, 1):
+            held += len(text or "")
+            if held >= PART_LETTERS or stop == len(texts):
+                out += self._encode_part(texts[start:stop])
+                start, held = stop, 0
+        return out
+
+    def _encode_part(self, texts: list[str | None]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
         split: dict[int, list[str]] = {}
         for i, text in enumerate(texts):
             if not text:
                 continue
             folded = _lower_latin(text) if self._lower_cases else text
-            if self._irregular and self._irregular.search(folded):
+            if any(a in folded for a in self._added) or self._irregular and self._irregular.search(folded):
                 ids = self._tokenizer.encode(text, add_special_tokens=False).ids
                 out[i] = np.array(ids, "<u4").tobytes()
             else:
