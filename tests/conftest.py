@@ -13,11 +13,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.path.dirname(os.path.abspath(__file__))]
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")

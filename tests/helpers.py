@@ -12,6 +12,11 @@ TABLES = ("subscribers", "scoring_requests", "holdout_scores", "training_runs",
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "churnkit", "plans", "sql")
 
 
+def data_root() -> str:
+    """The folder that holds the test tables of every size."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def run_oracle(sql_name: str, data_dir: str):
     """Run the named oracle SQL in DuckDB over the tables of ``data_dir``."""
     con = duckdb.connect()
