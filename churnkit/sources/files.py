@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnkit.sources.csv_records import csv_records
+
 # Quoted empty fields are read as this marker, then turned back into "", so
 # they stay apart from unquoted empty fields, which are NULL.
 _EMPTY_MARK = "\u0000"
@@ -36,20 +38,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True,
-             multi_line: bool = True) -> DataFrame:
-    """Read a headed CSV with a declared schema.
-
-    Text fields may hold line breaks; a caller who knows that none does passes
-    ``multi_line=False``, and large files are then read by many tasks.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
+    """Read headed CSV files with a declared schema.
 
-    With ``strict`` the header must name the declared columns and a malformed
-    record fails the read.
+    Text fields may hold line breaks, and large files are still read by many
+    tasks. With ``strict`` the header must name the declared columns and a
+    malformed record fails the read.
     """
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-    if strict:
-        reader = reader.option("enforceSchema", "false").option("mode", "FAILFAST")
-    df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    records = csv_records(spark, path, schema.names if strict else None)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = _CSV_OPTIONS | {"multiLine": "true", "emptyValue": _EMPTY_MARK, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+    df = records.select(F.from_csv("record", ddl, options).alias("row")).select("row.*")
     strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return df.withColumns(
         {c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)) for c in strings}
