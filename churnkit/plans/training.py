@@ -10,24 +10,31 @@ scores alike.
 from __future__ import annotations
 
 import os
+import platform
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from importlib.metadata import version
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import month_to_month_flag
+from churnkit.functions.scorer import load_scorer, with_churn_probability
 from churnkit.operators import calibration, clean, metrics, models, reports, scoring, thresholds
 from churnkit.operators.models import MODEL_NAMES, churn_probability
-from churnkit.plans.modelling import data_key, fitted_model, split_feature_frame
+from churnkit.plans.modelling import SEED, TEST_SIZE, data_key, fitted_model, split_feature_frame
 from churnkit.session import materialize, new_run_dir
 from churnkit.sources.files import read_json, write_csv, write_json
-from churnkit.sources.tables import scoring_requests, subscribers, training_runs
+from churnkit.sources.tables import scorer_bundles, scorer_terms, scoring_requests, subscribers, training_runs
 from churnkit.spec import TELECOM
 
 CALIBRATED_SUFFIX = "_calibrated"
 TRAINED_MANIFEST = ("model_name string, threshold double, members int, numeric_features array<string>, "
-                    "categorical_features array<string>, dtypes map<string,string>, spark_version string")
+                    "categorical_features array<string>, dtypes map<string,string>, spark_version string, "
+                    "library_versions map<string,string>")
+#: Libraries whose versions are stored with a model, besides Python's own.
+LIBRARIES = ("pyspark", "numpy", "pandas", "pyarrow")
 
 # Calibrated ensembles, reused within the application like fitted models.
 _ENSEMBLES: dict = {}
@@ -245,9 +252,23 @@ def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None
     if tune_on == "validation":
         return tuned_on_validation(spark, data_dir, run_id, out_dir, names)
     run = run_settings(spark, data_dir, run_id)
-    out_dir = out_dir or new_run_dir(spark, "model_training")
+    return _trained(spark, data_dir, run, out_dir or new_run_dir(spark, "model_training"), names).board
+
+
+@dataclass(frozen=True)
+class _Trained:
+    """What a training run leaves: its test rows, every model's scores of them and who won."""
+
+    test: DataFrame
+    scores: DataFrame
+    winner: str
+    board: DataFrame
+
+
+def _trained(spark: SparkSession, data_dir: str, run: dict, out_dir: str, names) -> _Trained:
+    """Train and calibrate for one run, and store the bundle and all reports under ``out_dir``."""
     runs = _run_frame(spark, data_dir, run)
-    train, test, fitted, scores = fit_zoo(spark, data_dir, run, names)
+    _, test, _, scores = fit_zoo(spark, data_dir, run, names)
 
     winner = reports.select_winner(scores, runs).collect()[0]["model_name"]
     ensemble = calibrated_ensemble(spark, data_dir, winner, run, 5)
@@ -261,23 +282,70 @@ def model_training(spark: SparkSession, data_dir: str, run_id: int | None = None
     best = thresholds.optimal_threshold(cal_scores, runs).collect()[0]
 
     ensemble.save(os.path.join(out_dir, "bundle", "members"))
+    versions = {"python": platform.python_version(), **{name: version(name) for name in LIBRARIES}}
     bundle_manifest = spark.createDataFrame(
-        [(calibrated_name, float(best["threshold"]), len(ensemble.members), list(TELECOM.numeric),
-          list(TELECOM.categorical), {c: t for c, t in test.dtypes if c in TELECOM.features}, spark.version)],
+        [(calibrated_name, float(best["threshold"]), len(ensemble.members), list(TELECOM.numeric), list(TELECOM.categorical),
+          {c: t for c, t in test.dtypes if c in TELECOM.features}, spark.version, versions)],
         TRAINED_MANIFEST,
     )
     write_json(bundle_manifest, os.path.join(out_dir, "bundle", "manifest"))
     write_csv(board, os.path.join(out_dir, "reports", "leaderboard"), single_file=True)
     write_csv(curve, os.path.join(out_dir, "reports", "threshold_curve"), single_file=True)
     write_csv(sensitivity, os.path.join(out_dir, "reports", "cost_sensitivity"), single_file=True)
-    status = F.when(F.col("label") == 1, TELECOM.positive).otherwise("Stayed")
-    write_csv(metrics.all_baselines(test.withColumn(TELECOM.target, status)), os.path.join(out_dir, "reports", "baselines"))
+    write_csv(_baselines(test), os.path.join(out_dir, "reports", "baselines"))
     checks = reports.acceptance_checks(all_scores, subscribers(spark, data_dir), runs, boosted=winner,
                                        calibrated=calibrated_name)
     write_json(checks, os.path.join(out_dir, "reports", "acceptance_checks"))
     summary = reports.training_summary(all_scores, runs, calibrated=calibrated_name)
     write_json(summary, os.path.join(out_dir, "reports", "summary"))
-    return board
+    return _Trained(test, all_scores, winner, board)
+
+
+def _baselines(test: DataFrame) -> DataFrame:
+    """The no-model rules on test rows, which carry a label instead of a status."""
+    status = F.when(F.col("label") == 1, TELECOM.positive).otherwise("Stayed")
+    return metrics.all_baselines(test.withColumn(TELECOM.target, status))
+
+
+def retraining_review(spark: SparkSession, data_dir: str, out_dir: str | None = None, names=MODEL_NAMES) -> DataFrame:
+    """The newly trained model beside the published scorers and the no-model rules.
+
+    One row per contender over the same held-out rows: the rules, the new
+    ``winner`` and ``winner_calibrated`` at their cost-optimal thresholds, and
+    each published scorer at its own. Costs are those of the latest training
+    run. The calibrated winner is saved under ``out_dir`` with the leaderboard,
+    baselines, acceptance checks, summary and this comparison, so a scorer can
+    be replaced, or kept, on the strength of it.
+    """
+    out_dir = out_dir or new_run_dir(spark, "retraining_review")
+    latest = training_runs(spark, data_dir).orderBy(F.desc("started_at"), F.desc("run_id")).first().asDict()
+    run = latest | {"split_seed": SEED, "test_size": TEST_SIZE}
+    runs, made = _run_frame(spark, data_dir, run), _trained(spark, data_dir, run, out_dir, names)
+
+    contender = F.when(F.col("model_name") == made.winner, "winner").otherwise("winner_calibrated")
+    new = made.scores.where(F.col("model_name").isin(made.winner, made.winner + CALIBRATED_SUFFIX)) \
+        .select("run_id", contender.alias("model_name"), "score", "label")
+    chosen = thresholds.optimal_threshold(new, runs).select("run_id", "model_name", "threshold")
+
+    # Rules count as scores of 0 and 1.
+    rules = {name: F.coalesce(flag, F.lit(False)).cast("double") for name, flag in metrics.baseline_rules().items()}
+    others, limits = made.test.withColumns(rules), dict.fromkeys(rules, 0.5)
+    bundles, terms = scorer_bundles(spark, data_dir), scorer_terms(spark, data_dir)
+    for row in bundles.select("bundle_id").collect():
+        scorer, name = load_scorer(bundles, terms, row.bundle_id), f"published_{row.bundle_id}"
+        others, limits[name] = with_churn_probability(others, scorer, name), scorer.threshold
+    run_id = F.lit(run["run_id"]).cast("long").alias("run_id")
+    known = others.select(run_id, "label", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model_name"), F.col(name).alias("score")) for name in limits])))
+    fixed = spark.createDataFrame(list(limits.items()), "model_name string, threshold double").withColumn("run_id", run_id)
+
+    card = reports.scorecard_at(materialize(new.unionByName(known)), chosen.unionByName(fixed), runs, "review")
+    modelled = ~F.col("model_name").isin(*rules)
+    review = materialize(card.select(
+        F.col("model_name").alias("contender"), F.when(modelled, F.col("threshold")).alias("threshold"),
+        "precision", "recall", "flagged_share", "expected_cost", F.when(modelled, F.col("roc_auc")).alias("roc_auc")))
+    write_csv(review, os.path.join(out_dir, "reports", "review"), single_file=True)
+    return review
 
 
 def load_trained(spark: SparkSession, path: str) -> tuple[calibration.CalibratedEnsemble, dict]:

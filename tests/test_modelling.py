@@ -153,3 +153,27 @@ def test_validation_tuning_reports_on_test_rows(spark, sf001):
     for r in board:
         assert 0.0 <= r["flagged_share"] <= 1.0 and r["expected_cost"] >= 0
         assert r["threshold"] == 0.5 if r["variant"] == "threshold_0.5" else 0.0 < r["threshold"] < 1.0
+
+
+def test_retraining_review(spark, sf001, tmp_path):
+    out = str(tmp_path)
+    review = training.retraining_review(spark, sf001, out_dir=out, names=("logistic_regression", "decision_tree"))
+    rows = {r.contender: r for r in review.collect()}
+    rules = ["majority_class", "flag_everyone", "rule_month_to_month", "rule_tenure_lt_6m"]
+    published = [f"published_{r.bundle_id}" for r in spark.read.parquet(f"{sf001}/scorer_bundles.parquet").collect()]
+    assert len(rows) == review.count() and set(rows) == {*rules, "winner", "winner_calibrated", *published}
+    assert rows["flag_everyone"].recall == 1 and rows["majority_class"].flagged_share == 0
+    assert all(rows[r].threshold is None and rows[r].roc_auc is None for r in rules)
+    assert rows["winner"].roc_auc > 0.7 and rows["winner_calibrated"].roc_auc > 0.7
+
+    # Costs from the test rows themselves, with those of the latest run.
+    _, test = modelling.split_feature_frame(spark, sf001)
+    costs = spark.read.parquet(f"{sf001}/training_runs.parquet").orderBy(F.desc("started_at")).first()
+    n, churners = test.count(), test.where("label = 1").count()
+    assert rows["flag_everyone"].expected_cost == n * costs.intervention_cost
+    assert rows["majority_class"].expected_cost == churners * costs.missed_churner_cost
+
+    ensemble, manifest = training.load_trained(spark, f"{out}/bundle")
+    assert len(ensemble.members) == 5 and manifest["library_versions"]["pyspark"] == spark.version
+    for name in ("leaderboard", "baselines", "acceptance_checks", "summary", "review"):
+        assert (tmp_path / "reports" / name / "_SUCCESS").exists()
