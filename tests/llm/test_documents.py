@@ -160,3 +160,13 @@ def test_classifiers_and_pipeline(spark, odd_docs, no_docs, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert len(ids) >= 290 and not ids & {900, *range(400, 460)}
+
+
+@pytest.mark.parametrize("trusted", [0, 1, 2])
+def test_quality_with_few_trusted_rows(spark, odd_docs, no_docs, trusted):
+    """With fewer than two trusted rows every text scores 0.5; an empty table gives no rows."""
+    labels = odd_docs.where("doc_id BETWEEN 0 AND 11").where(~held_out()).limit(trusted).selectExpr("doc_id", "1 AS quality")
+    scores = quality.score(odd_docs, quality.fit(odd_docs, labels))
+    assert scores.count() == odd_docs.count()
+    assert trusted == 2 or {r.score for r in scores.collect()} == {0.5}
+    assert quality.score(no_docs, quality.fit(no_docs, labels)).collect() == []
