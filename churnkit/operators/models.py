@@ -1,6 +1,6 @@
-"""The six classifiers, fitted with MLlib on design vectors.
+"""The six classifiers, fitted on design vectors.
 
-Each model is the design pipeline followed by one MLlib estimator, so the
+Each model is the design pipeline followed by one estimator, so the
 fitted result is a single ``PipelineModel``: it saves, reloads and scores
 tables and streams. Class weights are a ``weightCol`` joined from a two-row
 class table. Settings mirror the published model zoo:
@@ -13,9 +13,8 @@ class table. Settings mirror the published model zoo:
 - a balanced forest of 400 trees (MLlib weights rows globally, not per
   bootstrap sample);
 - gradient boosting: 100 trees of depth 3, learning rate 0.1;
-- subsampled boosting: 400 trees of depth 5, learning rate 0.05, 90% of rows
-  and of features per tree (MLlib's boosting stands in for the optional
-  second-order library).
+- second-order boosting (``boosting``): 400 trees of depth 5, learning rate 0.05,
+  90% of rows and of features per tree.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.operators.boosting import NewtonBoosting
 from churnkit.operators.features import design_pipeline, with_class_weight
 from churnkit.spec import TELECOM, ChurnSpec
 
@@ -45,7 +45,7 @@ MODEL_NAMES = (
     "random_forest_notebook",
     "random_forest_balanced",
     "gradient_boosting",
-    "xgboost",
+    "newton_boosting",
 )
 
 
@@ -72,9 +72,8 @@ class ModelSpec:
         if self.name == "gradient_boosting":
             return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED, checkpointInterval=10,
                                  **common, **trees)
-        if self.name == "xgboost":
-            return GBTClassifier(maxIter=400, maxDepth=5, stepSize=0.05, subsamplingRate=0.9,
-                                 featureSubsetStrategy="0.9", seed=SEED, checkpointInterval=10, **common, **trees)
+        if self.name == "newton_boosting":
+            return NewtonBoosting(trees=400, maxDepth=5, stepSize=0.05, rowShare=0.9, featureShare=0.9, seed=SEED, **common)
         raise ValueError(f"unknown model {self.name!r}")
 
 
@@ -84,7 +83,7 @@ MODELS = {
     "random_forest_notebook": ModelSpec("random_forest_notebook", False),
     "random_forest_balanced": ModelSpec("random_forest_balanced", True),
     "gradient_boosting": ModelSpec("gradient_boosting", False),
-    "xgboost": ModelSpec("xgboost", False),
+    "newton_boosting": ModelSpec("newton_boosting", False),
 }
 
 

@@ -150,4 +150,4 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_scores(spark, data_dir, "xgboost")
+    return model_scores(spark, data_dir, "newton_boosting")
