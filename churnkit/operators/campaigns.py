@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import safe_ratio
-from churnkit.operators.metrics import GROUP, score_counts
+from churnkit.operators.metrics import GROUP, distribution_from_counts, score_counts
 from churnkit.operators.reports import with_contract_rule
 from churnkit.operators.thresholds import cost_column, grid_from_counts, optimal_from_grid, with_costs
 from churnkit.spec import CONTRACTS, TELECOM, ChurnSpec
@@ -36,8 +36,8 @@ def calibration_by_score_band(rows: DataFrame, bands: int = 10) -> DataFrame:
 def contacts_to_match_rule(rows: DataFrame, subscribers: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
     """The highest score at which a model catches as many churners as the rule.
 
-    Every distinct score is a candidate. The running count goes over distinct
-    scores of one model, not over its rows.
+    Every distinct score is a candidate. Running counts are taken within ranges of
+    scores, so no task holds all of a model's.
     """
     g = list(GROUP)
     per_score = with_contract_rule(rows, subscribers, spec).groupBy(*g, "score").agg(
@@ -46,8 +46,8 @@ def contacts_to_match_rule(rows: DataFrame, subscribers: DataFrame, spec: ChurnS
     totals = per_score.groupBy(*g).agg(
         F.sum("n").alias("rows"), F.sum("pos").alias("churners"), F.sum("flagged").alias("rule_contacts"),
         F.sum("caught").alias("rule_caught"))
-    down = Window.partitionBy(*g).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = per_score.select(*g, "score", F.sum("n").over(down).alias("contacts"), F.sum("pos").over(down).alias("found"))
+    reached = distribution_from_counts(per_score.select(*g, "score", "pos", (F.col("n") - F.col("pos")).alias("neg")), g) \
+        .select(*g, "score", (F.col("pos_ge") + F.col("neg_ge")).alias("contacts"), F.col("pos_ge").alias("found"))
     best = reached.join(totals, g).where((F.col("rule_caught") > 0) & (F.col("found") >= F.col("rule_caught"))) \
         .groupBy(*g).agg(F.max(F.struct("score", "contacts", "found")).alias("best"))
     contacts = F.coalesce("best.contacts", F.lit(0))

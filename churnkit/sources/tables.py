@@ -97,7 +97,14 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 
+#: The customer export as dumped at each month's end.
+MONTHLY_EXPORT_SCHEMA = T.StructType(
+    [T.StructField("exported_on", T.TimestampType(), True), T.StructField("loaded_at", T.TimestampType(), True)]
+    + SUBSCRIBER_SCHEMA.fields
+)
+
 SCHEMAS = {
+    "monthly_exports": MONTHLY_EXPORT_SCHEMA,
     "subscribers": SUBSCRIBER_SCHEMA,
     "scoring_requests": SCORING_REQUEST_SCHEMA,
     "holdout_scores": HOLDOUT_SCORE_SCHEMA,
@@ -141,6 +148,10 @@ def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
+def monthly_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "monthly_exports")
+
+
 def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests")
 

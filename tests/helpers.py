@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("subscribers", "scoring_requests", "holdout_scores", "training_runs", "scorer_bundles", "scorer_terms")
+TABLES = ("subscribers", "monthly_exports", "scoring_requests", "holdout_scores", "training_runs", "scorer_bundles", "scorer_terms")
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "churnkit", "plans", "sql")
 
 
