@@ -114,7 +114,7 @@ def _auc(rows):
     return metrics.rank_metrics(sc).collect()[0]["roc_auc"]
 
 
-@pytest.mark.parametrize("name", ["logistic_regression", "decision_tree"])
+@pytest.mark.parametrize("name", ["logistic_regression", "decision_tree", "newton_boosting"])
 def test_model_properties(spark, split_frames, name):
     train, test = split_frames
     model = models.fit_model(train, name)
