@@ -10,8 +10,8 @@ class table. Settings mirror the published model zoo:
 - a depth-6 tree with balanced weights;
 - the notebook forest: 100 unweighted trees, square-root feature sampling,
   trees as deep as MLlib allows (``FOREST_DEPTH``);
-- a balanced forest of 400 trees (MLlib weights rows globally, not per
-  bootstrap sample);
+- a forest of 400 trees, each with balanced weights in its own bootstrap
+  sample (``forest``);
 - gradient boosting: 100 trees of depth 3, learning rate 0.1;
 - second-order boosting (``boosting``): 400 trees of depth 5, learning rate 0.05,
   90% of rows and of features per tree.
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.boosting import NewtonBoosting
 from churnkit.operators.features import design_pipeline, with_class_weight
+from churnkit.operators.forest import BalancedForest
 from churnkit.spec import TELECOM, ChurnSpec
 
 SEED = 42
@@ -67,8 +68,7 @@ class ModelSpec:
             return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH,
                                           seed=SEED, **common, **trees)
         if self.name == "random_forest_balanced":
-            return RandomForestClassifier(numTrees=400, featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH,
-                                          seed=SEED, **common, **trees, **w)
+            return BalancedForest(trees=400, seed=SEED, **common)
         if self.name == "gradient_boosting":
             return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED, checkpointInterval=10,
                                  **common, **trees)
@@ -81,7 +81,7 @@ MODELS = {
     "logistic_regression": ModelSpec("logistic_regression", True),
     "decision_tree": ModelSpec("decision_tree", True),
     "random_forest_notebook": ModelSpec("random_forest_notebook", False),
-    "random_forest_balanced": ModelSpec("random_forest_balanced", True),
+    "random_forest_balanced": ModelSpec("random_forest_balanced", False),
     "gradient_boosting": ModelSpec("gradient_boosting", False),
     "newton_boosting": ModelSpec("newton_boosting", False),
 }
