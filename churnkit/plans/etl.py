@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.operators import audit, clean, metrics, profile, reports
+from churnkit.operators.spellings import replace_spellings, spelling_changes
 from churnkit.sources.files import materialize_table, read_csv, read_json, write_csv, write_json
 from churnkit.sources.tables import check_schema, holdout_scores, subscribers, table_path, training_runs
 from churnkit.session import new_run_dir
@@ -24,6 +25,9 @@ from churnkit.spec import TELECOM, ChurnSpec
 
 log = logging.getLogger(__name__)
 
+#: Columns of free text, whose spellings are left as they are.
+FREE_TEXT = ("Churn_Reason",)
+
 
 class LoadGateError(RuntimeError):
     """The raw export failed the load gate; nothing was written."""
@@ -204,6 +208,21 @@ def export_json(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_json(spark, os.path.join(out_dir, "data_audit"), AUDIT_SCHEMA)
 
 
+def unify_spellings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    spec: ChurnSpec = TELECOM) -> DataFrame:
+    """The raw export with the spellings of each value brought together, so that customers
+    marked 'churned' or 'Stayed ' are not lost to reports and training.
+
+    Keys and free-text reasons stay as they are. The list of changes (column, old and
+    new spelling, rows) is written to ``spelling_changes`` in ``out_dir``.
+    """
+    rows = subscribers(spark, data_dir)
+    columns = [c for c, kind in rows.dtypes if kind == "string" and c not in (spec.key, *FREE_TEXT)]
+    path = os.path.join(out_dir or new_run_dir(spark, "unify_spellings"), "spelling_changes")
+    spelling_changes(rows, columns).write.mode("errorifexists").parquet(path)
+    return replace_spellings(rows, spark.read.parquet(path))
+
+
 def data_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The audit record, written as JSON, with the four baselines written as CSV."""
     out_dir = out_dir or new_run_dir(spark, "data_audit")
