@@ -19,7 +19,7 @@ class table. Settings mirror the published model zoo:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -50,6 +50,23 @@ MODEL_NAMES = (
 )
 
 
+@dataclass(frozen=True, order=True)
+class BoostingSettings:
+    """Settings of gradient boosting; the defaults are the published ones."""
+
+    depth: int = 3
+    learning_rate: float = 0.1
+    trees: int = 100
+
+    def __str__(self) -> str:
+        return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
+
+
+def boosted_trees(settings: BoostingSettings) -> GBTClassifier:
+    return GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, stepSize=settings.learning_rate, seed=SEED,
+                         checkpointInterval=10, featuresCol="features", labelCol="label", maxMemoryInMB=1024, cacheNodeIds=True)
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     name: str
@@ -70,8 +87,7 @@ class ModelSpec:
         if self.name == "random_forest_balanced":
             return BalancedForest(trees=400, seed=SEED, **common)
         if self.name == "gradient_boosting":
-            return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED, checkpointInterval=10,
-                                 **common, **trees)
+            return boosted_trees(BoostingSettings())
         if self.name == "newton_boosting":
             return NewtonBoosting(trees=400, maxDepth=5, stepSize=0.05, rowShare=0.9, featureShare=0.9, seed=SEED, **common)
         raise ValueError(f"unknown model {self.name!r}")
@@ -91,10 +107,12 @@ def fit_model(train: DataFrame, name: str, spec: ChurnSpec = TELECOM) -> Pipelin
     """Fit the design pipeline and one classifier on the training rows."""
     model = MODELS[name]
     rows = with_class_weight(train) if model.weighted else train
-    n = rows.count()
-    design = design_pipeline(rows, spec)
-    pipeline = Pipeline(stages=[*design.getStages(), model.estimator(n)])
-    return pipeline.fit(rows)
+    return fit_estimator(rows, model.estimator(rows.count()), spec)
+
+
+def fit_estimator(rows: DataFrame, estimator, spec: ChurnSpec = TELECOM) -> PipelineModel:
+    """Fit the design pipeline and the given estimator."""
+    return Pipeline(stages=[*design_pipeline(rows, spec).getStages(), estimator]).fit(rows)
 
 
 def churn_probability(scored: DataFrame, column: str = "probability") -> F.Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import grid_bin, grid_value, safe_ratio
-from churnkit.operators.metrics import GROUP, score_counts
+from churnkit.operators.metrics import GROUP, rank_metrics, score_counts
 
 GRID_STEPS = 100
 
@@ -150,3 +150,23 @@ def threshold_stability(sensitivity: DataFrame, group_cols=GROUP, limit: float =
     return sensitivity.groupBy(*group_cols).agg(
         F.stddev_samp("optimal_threshold").alias("threshold_std")
     ).withColumn("stable", F.col("threshold_std") < F.lit(limit))
+
+
+def tested_decisions(scores: DataFrame, runs: DataFrame, group_cols) -> DataFrame:
+    """Decisions on each group's 'test' rows at the threshold of least cost on its 'tune' rows.
+
+    ``scores`` has the group columns, ``part``, ``score`` and ``label``; ``runs`` is one
+    training run, whose costs hold for all. A group without 'tune' rows gets the
+    threshold 0.5. Columns: the group's, rows, positives, flagged, caught,
+    expected_cost and roc_auc (NULL without both classes).
+    """
+    g = list(group_cols)
+    run = runs.first()
+    tuned = optimal_threshold(scores.where("part = 'tune'").withColumn("run_id", F.lit(run["run_id"])), runs, ["run_id", *g])
+    tested = scores.where("part = 'test'")
+    flagged = F.col("score") >= F.coalesce("threshold", F.lit(0.5))
+    counts = tested.join(tuned.select(*g, "threshold"), g, "left").groupBy(*g).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("positives"), F.count_if(flagged).alias("flagged"),
+        F.count_if(flagged & (F.col("label") == 1)).alias("caught"))
+    cost = cost_column(F.lit(run["intervention_cost"]), F.lit(run["missed_churner_cost"])).cast("double")
+    return counts.withColumn("expected_cost", cost).join(rank_metrics(tested, g).select(*g, "roc_auc"), g, "left")
