@@ -33,6 +33,8 @@ SHORT, LONG, BUCKET = 2, 3, 64
 NO_ID = -(2 ** 63)
 #: Sets compared with each other at once.
 BLOCK = 512
+#: Rounds in which components must settle; their number grows with the logarithm of the rows.
+ROUNDS = 100
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
@@ -285,7 +287,7 @@ def _components(edges: DataFrame, run_dir: str) -> DataFrame:
     are joins and small aggregates, whatever the size of a component.
     """
     pairs = edges.select(F.greatest("copy", "root").alias("high"), F.least("copy", "root").alias("low")).distinct()
-    for k in range(100):
+    for k in range(ROUNDS):
         both = pairs.union(pairs.select("low", "high")).toDF("node", "beside")
         least = both.groupBy("node").agg(F.least(F.min("beside"), F.first("node")).alias("least"))
         large = both.where("beside > node").join(least, "node").select(F.col("beside").alias("node"), "least") \
@@ -300,5 +302,7 @@ def _components(edges: DataFrame, run_dir: str) -> DataFrame:
         pairs = next_pairs
         if not changed:
             break
+    else:
+        raise RuntimeError(f"classes of near-duplicates had not settled after {ROUNDS} rounds")
     return pairs.select(F.col("high").alias("copy"), F.col("low").alias("root")) \
         .union(pairs.select("low", "low").distinct())
