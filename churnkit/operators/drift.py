@@ -14,6 +14,8 @@ from churnkit.spec import TELECOM, ChurnSpec
 MATERIAL_DRIFT = 0.1
 #: The distance that chance gives n requests once in a hundred times is this / sqrt(n).
 CHANCE = 1.63
+#: Parts in which a feature's values are put in order.
+RANGES = 200
 
 
 def _values(df: DataFrame, spec: ChurnSpec) -> Column:
@@ -27,6 +29,30 @@ def _values(df: DataFrame, spec: ChurnSpec) -> Column:
     return F.filter(values, lambda v: v["number"].isNotNull() | v["word"].isNotNull())
 
 
+def _in_ranges(values: DataFrame) -> DataFrame:
+    """Number the range of each value: a feature's numbers are cut at their quantiles, words dealt by hash."""
+    cuts = values.where("number IS NOT NULL").groupBy("feature") \
+        .agg(F.percentile_approx("number", [i / RANGES for i in range(1, RANGES)]).alias("cuts"))
+    place = F.size(F.filter("cuts", lambda cut: cut < F.col("number")))
+    return values.join(cuts, "feature", "left") \
+        .withColumn("range", F.when(F.col("number").isNull(), F.pmod(F.hash("word"), F.lit(RANGES))).otherwise(place)).drop("cuts")
+
+
+def _running_sums(rows: DataFrame, group: list[str], count: str, upto: str, whole: str) -> DataFrame:
+    """Add the sum of a count over each group, and that up to each value.
+
+    Values are put in order within their range only; what lies in lower ranges is
+    added from the ranges' sums, so no task holds all values of a feature.
+    """
+    keys = [*group, "range"]
+    in_group = Window.partitionBy(*group)
+    below = rows.groupBy(*keys).agg(F.sum(count).alias("here")).select(
+        *keys, (F.sum("here").over(in_group.orderBy("range")) - F.col("here")).alias("below"), F.sum("here").over(in_group).alias(whole))
+    summed = rows.withColumn(upto, F.sum(count).over(Window.partitionBy(*keys).orderBy("number", "word")))
+    return summed.alias("v").join(below.alias("b"), [F.col(f"v.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys]) \
+        .select("v.*", "below", whole).withColumn(upto, F.col(upto) + F.col("below")).drop("below")
+
+
 def model_drift(requests: DataFrame, subscribers: DataFrame, spec: ChurnSpec = TELECOM) -> DataFrame:
     """Distance of each feature's values from the training rows', per day and channel.
 
@@ -53,18 +79,14 @@ def model_drift(requests: DataFrame, subscribers: DataFrame, spec: ChurnSpec = T
         .groupBy(*feature_value).agg(F.count(F.lit(1)).alias("trained"))
 
     # Training counts at and below every value that either side holds.
-    in_order = Window.partitionBy("feature").orderBy("number", "word")
-    known = trained.unionByName(received.select(*feature_value, F.lit(0).cast("long").alias("trained"))) \
-        .groupBy(*feature_value).agg(F.sum("trained").alias("trained")) \
-        .withColumns({"trained_upto": F.sum("trained").over(in_order),
-                      "trained_all": F.sum("trained").over(Window.partitionBy("feature"))})
+    values = trained.unionByName(received.select(*feature_value, F.lit(0).cast("long").alias("trained"))) \
+        .groupBy(*feature_value).agg(F.sum("trained").alias("trained"))
+    # The ranges are stored, as approximate quantiles can differ when they are computed again.
+    known = _running_sums(materialize(_in_ranges(materialize(values))), ["feature"], "trained", "trained_upto", "trained_all")
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ("number", "word")]
     both = received.alias("r").join(known.alias("k"), [F.col("r.feature") == F.col("k.feature"), *same]) \
-        .select("r.*", "trained", "trained_upto", "trained_all")
-
-    whole = Window.partitionBy(*group)
-    upto = F.sum("n").over(whole.orderBy("number", "word"))
-    both = both.withColumns({"upto": upto, "requests": F.sum("n").over(whole)})
+        .select("r.*", "range", "trained", "trained_upto", "trained_all")
+    both = _running_sums(both, group, "n", "upto", "requests")
 
     def gap(here: Column, there: Column) -> Column:
         return F.abs(here / F.col("requests") - F.try_divide(there, F.col("trained_all")))
