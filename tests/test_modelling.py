@@ -126,6 +126,12 @@ def test_model_properties(spark, split_frames, name):
     assert out.exceptAll(again).count() == 0
 
 
+def test_large_training_frames_keep_few_partitions():
+    assert [modelling.training_partitions(n) for n in (0, 1, 20_000, 20_001, 340_000)] == [1, 1, 1, 2, 17]
+    assert modelling.training_partitions(16_000_000) == 48
+    assert modelling.training_partitions(100_000_000) == 200
+
+
 def test_calibration_members_are_monotone(spark, split_frames):
     train, test = split_frames
     ens = calibration.calibrate(train, "decision_tree", 3)
